@@ -56,9 +56,13 @@ def publish(messages: DataFrame, root: str, topic: str, partitions: int = 1,
     out.write.mode("append").parquet(path)
 
 
-def directory_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a directory topic (or a folder of topic files); new files become new micro-batches."""
+def directory_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                           file_glob: str | None = None) -> DataFrame:
+    """Stream a directory topic (or the topic files of a folder matching ``file_glob``); new files become
+    new micro-batches."""
     reader = spark.readStream.schema(TOPIC)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
