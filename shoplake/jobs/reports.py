@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import periods as P
 from shoplake.operators import enrich, reports
+from shoplake.operators.heavy_hitters import heavy_hitters
 from shoplake.sources.tables import ShopTables
 
 
@@ -267,3 +268,11 @@ SELECT id, strftime(event_time, '%Y-%m-%d') AS day, strftime(event_time, '%d.%m.
        CAST(month(event_time) AS INTEGER) AS month_num, CAST(quarter(event_time) AS INTEGER) AS quarter_num
 FROM fct_prod
 """
+
+
+def approx_best_sellers(spark: SparkSession, data_dir: str, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
+    """Products bought at least phi of the time, with counts within eps of all purchases, in one pass."""
+    fact = ShopTables(spark, data_dir).fct_prod
+    purchases = reports.filter_events(fact.select("event_id", "product_id"), 3).where(
+        F.col("product_id").isNotNull())
+    return heavy_hitters(purchases, "product_id", phi, eps).select("product_id", "est_count")
