@@ -4,8 +4,8 @@ Field names are the column names in upper case; every column is present, NULL as
 as strings with ten decimals ('12.0000000000', '4499.0000000000') and times as 'yyyy-MM-dd HH:mm:ss'.
 Decoding accepts a number either as such a string or as a bare JSON number.
 
-Encoding and decoding are built-in JSON expressions (``to_json`` / ``from_json``), evaluated in the JVM
-inside generated code; no row passes through Python.
+Encoding and decoding are built-in JSON expressions (``to_json`` / ``json_tuple``) evaluated in the JVM;
+no row passes through Python.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from shoplake.schemas import TableSpec
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-CORRUPT = "_corrupt"
 # Numbers are sent with ten decimal places.
 WIRE_DECIMAL = "decimal(38,10)"
 
@@ -45,12 +44,6 @@ def encode_messages(df: DataFrame, spec: TableSpec, key: Column | None = None) -
                      encode_value(spec).alias("value"))
 
 
-def wire_schema(spec: TableSpec) -> T.StructType:
-    """Every field read as text, plus the column that receives input that is not a JSON object."""
-    fields = [T.StructField(name, T.StringType()) for name in spec.message_fields]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-
-
 def whole_number(text: Column) -> Column:
     """A bigint from '12.0000000000' or '12'; NULL for anything that is not a whole number in range."""
     d = text.try_cast(WIRE_DECIMAL)
@@ -68,23 +61,21 @@ def decode_field(text: Column, dtype: T.DataType) -> Column:
     return text
 
 
-def parse_value(value: Column, spec: TableSpec) -> Column:
-    """The message parsed to a struct of text fields; non-objects leave their text in ``_corrupt``."""
-    return F.from_json(value, wire_schema(spec), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-
 def decode_messages(messages: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages to typed rows plus an ``_ok`` flag.
 
-    A message is good when its value is a JSON object whose key field is a whole number. Other fields that
-    do not parse load as NULL. ``keep`` names message columns (positions, send time) carried along.
+    A message is good when its value is a JSON object whose key field is a whole number; a NULL value,
+    text that is not a JSON object, or a missing, NULL or fractional key makes it bad. Other fields that do
+    not parse load as NULL. ``keep`` names message columns (positions, send time) carried along.
+
+    ``json_tuple`` reads each message once, however many fields are taken from it, and filters on the
+    decoded fields cannot be pushed below it into repeated parses.
     """
-    parsed = messages.select(*keep, "value", parse_value(F.col("value"), spec).alias("_m"))
-    typed = [decode_field(F.col("_m")[f.name.upper()], f.dataType).alias(f.name) for f in spec.schema.fields]
-    key_field = spec.key
-    rows = parsed.select(*keep, "value", F.col("_m")[CORRUPT].alias("_corrupt_text"), *typed)
-    ok = (F.col("value").isNotNull() & F.col("_corrupt_text").isNull() & F.col(key_field).isNotNull())
-    return rows.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_corrupt_text")
+    names = spec.message_fields
+    parsed = messages.select(*keep, "value", F.json_tuple(F.col("value"), *names).alias(*names))
+    typed = [decode_field(F.col(f.name.upper()), f.dataType).alias(f.name) for f in spec.schema.fields]
+    rows = parsed.select(*keep, "value", *typed)
+    return rows.withColumn("_ok", F.col(spec.key).isNotNull())
 
 
 def good_rows(decoded: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
