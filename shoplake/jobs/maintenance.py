@@ -202,3 +202,31 @@ def star_schema_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     database = _name("shop")
     star_schema(spark, database, work_dir(spark, "star_schema"), t.category, t.dim_event_type, reset=True)
     return star_schema_columns(spark, database)
+
+
+# --- the same results in SQL, run on DuckDB by the tests ------------------------------------------------------
+
+FACT_BY_MONTH_SQL = "SELECT *, strftime(event_time, '%Y-%m') AS event_month FROM fct_prod"
+
+MONTH_SLICE_SQL = "SELECT * FROM fct_prod WHERE strftime(event_time, '%Y-%m') = '2020-02'"
+
+BUCKETED_FACT_SQL = "SELECT * FROM fct_prod"
+
+TABLE_EXTENT_SQL = """
+SELECT count(*) AS row_count, min(event_time) AS first_time, max(event_time) AS last_time,
+       min(event_time) + to_seconds((date_diff('second', min(event_time), max(event_time)) + 1) // 2) AS midpoint
+FROM fct_prod
+"""
+
+PURGE_SOURCE_FACT_SQL = """
+WITH e AS (SELECT count(*) AS n, min(event_time) AS f, max(event_time) AS l FROM fct_prod)
+SELECT p.* FROM fct_prod p, e
+WHERE e.n <= 100000000 OR p.event_time IS NULL
+   OR p.event_time >= e.f + to_seconds((date_diff('second', e.f, e.l) + 1) // 2)
+"""
+
+ASSIGN_FACT_KEYS_SQL = """
+WITH m AS (SELECT coalesce(max(id), 0) AS mark FROM target_fct_prod)
+SELECT id, (SELECT mark FROM m) + row_number() OVER (ORDER BY event_time ASC NULLS FIRST, id) AS new_id
+FROM fct_prod WHERE id > (SELECT mark FROM m)
+"""

@@ -133,3 +133,23 @@ def product_upsert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upsert(t.dim_products, latest_per_product(product_messages(t)))
     merged.write.parquet(f"{out}/dim_products")
     return spark.read.schema(SPECS["dim_products"].schema).parquet(f"{out}/dim_products")
+
+
+# --- the same results in SQL, run on DuckDB by the tests ------------------------------------------------------
+
+DAY_REVENUE_OVER = """
+SELECT strftime(f.event_time, '%Y-%m-%d') AS day, CAST(sum(p.price) AS DECIMAL(28,2)) AS revenue,
+       count(*) AS row_count, count(p.price) AS price_count
+FROM {fact} f
+JOIN dim_event_type e ON f.event_id = e.event_id
+JOIN dim_products p ON f.product_id = p.product_id
+JOIN category c ON p.category_id = c.category_id
+GROUP BY 1
+"""
+
+MATERIALIZE_DAILY_REVENUE_SQL = DAY_REVENUE_OVER.format(fact="fct_prod")
+
+REFRESH_PERIOD_REPORTS_SQL = DAY_REVENUE_OVER.format(fact="""(
+    SELECT * FROM target_fct_prod WHERE event_time IS NULL OR event_time >= TIMESTAMP '2019-07-01 00:00:00'
+    UNION ALL
+    SELECT * FROM fct_prod WHERE id NOT IN (SELECT id FROM target_fct_prod))""")
