@@ -54,3 +54,13 @@ def midpoint(first: Column, last: Column) -> Column:
     """first + (last - first) / 2 to the second; a half second rounds up."""
     span = F.timestamp_diff("SECOND", first, last)
     return F.timestamp_add("SECOND", F.floor((span + 1) / 2).cast("long"), first)
+
+
+def day_from_text(s: Column) -> Column:
+    """The date at the start of a 'yyyy-MM-dd...' text (as stored in CSV lakes); NULL if it does not parse."""
+    return F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
+
+
+def day_from_dotted(s: Column) -> Column:
+    """The date of a 'dd.MM.yyyy' text; NULL if it does not parse."""
+    return F.try_to_date(s, "dd.MM.yyyy")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from shoplake import audit
 from shoplake.operators import enrich, keys
+from shoplake.operators.incremental import filter_period
 from shoplake.operators import maintenance as MT
 from shoplake.schemas import FCT_PROD, PURGE_LEDGER, SPECS
 from shoplake.session import work_dir
@@ -98,7 +99,7 @@ def purge_month_table(spark: SparkSession, name: str, out: str, max_rows: int, p
                               ).write.mode("append").parquet(f"{out}/cutoffs")
         ledger = None
         if products is not None:
-            purged = spark.table(name).where(F.col("event_time") < F.lit(cutoff)).select(*FACT_COLUMNS)
+            purged = filter_period(spark.table(name), "event_time", cutoff).select(*FACT_COLUMNS)
             purged.write.mode("overwrite").parquet(f"{out}/purged")
             proceeds = MT.purged_revenue(spark.read.parquet(f"{out}/purged"), products).collect()[0][0]
             ledger = (first, cutoff, proceeds)

@@ -35,6 +35,17 @@ def extract_key_range(src: DataFrame, key: str, mark: int, span: int = 1_000_000
     return src.where((F.col(key) > F.lit(mark)) & (F.col(key) < F.lit(mark + span)))
 
 
+def filter_period(df: DataFrame, ts: str, end, start=None) -> DataFrame:
+    """Rows with ``ts`` before ``end`` (exclusive), or, with ``start``, between the two days inclusive.
+
+    Compares typed values, never formatted strings, so day-first formats cannot reorder the period.
+    """
+    col = F.col(ts)
+    if start is None:
+        return df.where(col < F.lit(end))
+    return df.where(F.to_date(col).between(F.lit(start), F.lit(end)))
+
+
 def replay_guard(batch: DataFrame, target: DataFrame, key: str, mode: str = "keys") -> DataFrame:
     """Drop rows already loaded.
 

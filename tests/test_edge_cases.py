@@ -104,3 +104,14 @@ def test_guard_modes(spark):
     batch = spark.createDataFrame([(3,), (4,)], "id bigint")
     assert [r.id for r in incremental.replay_guard(batch, target, "id", "keys").collect()] == [3]
     assert incremental.replay_guard(batch, target, "id", "max").count() == 0
+
+
+def test_filter_period_and_text_dates(spark, shop):
+    from shoplake.functions.periods import day_from_dotted, day_from_text
+    before = incremental.filter_period(shop["fact"], "event_time", T(2019, 7, 2, 22))
+    assert sorted(r.id for r in before.collect()) == [1, 2, 3, 4]
+    between = incremental.filter_period(shop["fact"], "event_time", dt.date(2019, 12, 31), dt.date(2019, 7, 2))
+    assert sorted(r.id for r in between.collect()) == [4, 5, 6, 7, 8]
+    df = spark.createDataFrame([("2019-12-30 10:00:00", "30.12.2019"), ("bad", "31.02.2019")], "a string, b string")
+    got = [(r[0], r[1]) for r in df.select(day_from_text(df.a), day_from_dotted(df.b)).collect()]
+    assert got == [(dt.date(2019, 12, 30), dt.date(2019, 12, 30)), (None, None)]
