@@ -69,12 +69,18 @@ def directory_topic_stream(spark: SparkSession, path: str, max_files_per_trigger
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topics: list[str], starting_offsets: str = "earliest",
-                       max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream Kafka topics in the topic row shape. Reads every partition; needs the Kafka connector."""
+                       max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Stream Kafka topics in the topic row shape. Reads every partition; needs the Kafka connector.
+
+    ``min_partitions`` splits the offset range of a busy topic partition over several tasks, so a topic
+    whose messages all share one key (and so one partition) is still read in parallel.
+    """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(
         "topic", F.col("partition").alias("topic_partition"), F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
