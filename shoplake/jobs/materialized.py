@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.messages import decode_messages, good_rows
 from shoplake.jobs.ingest import PURCHASE_DAYS, render_daily_sales
+from shoplake.jobs.maintenance import month_table, purge_month_table
 from shoplake.operators import enrich
 from shoplake.operators.joins import sized_broadcast
 from shoplake.plans import materialized as MV
@@ -153,3 +154,19 @@ REFRESH_PERIOD_REPORTS_SQL = DAY_REVENUE_OVER.format(fact="""(
     SELECT * FROM target_fct_prod WHERE event_time IS NULL OR event_time >= TIMESTAMP '2019-07-01 00:00:00'
     UNION ALL
     SELECT * FROM fct_prod WHERE id NOT IN (SELECT id FROM target_fct_prod))""")
+
+
+def purge_then_refresh(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Day report of the target fact kept current through a purge: the purged rows, saved before the
+    delete, are folded into the stored report as deletions. ``max_rows`` defaults to half the target's
+    rows, so the purge runs."""
+    t = ShopTables(spark, data_dir)
+    name, out = month_table(spark, t.target_fct_prod, "purged_target")
+    report = MV.StoredReport(f"{out}/report", MV.DAY_REVENUE)
+    report.store(MV.materialize_day_revenue(_wide(t, spark.table(name))), 0)
+    if max_rows is None:
+        max_rows = spark.table(name).count() // 2
+    if purge_month_table(spark, name, out, max_rows, "purge_then_refresh", t.dim_products) is not None:
+        purged = spark.read.parquet(f"{out}/purged")
+        refresh_day_revenue(spark, report, t, purged.limit(0), purged, 1)
+    return report.current(spark)

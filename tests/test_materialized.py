@@ -103,3 +103,16 @@ def test_product_upsert(spark, odd):
     assert_same(got, list(rows.values()))
     rerun = J.upsert(got, J.latest_per_product(J.product_messages(ShopTables(spark, odd))))
     assert rows_of(rerun) == rows_of(got)
+
+
+def test_purge_then_refresh_equals_recompute(spark, odd):
+    got = J.purge_then_refresh(spark, odd)
+    n = duck(odd, "SELECT count(*) FROM target_fct_prod")[0][0]
+    assert n // 2 < n
+    f, l = duck(odd, "SELECT min(event_time), max(event_time) FROM target_fct_prod")[0]
+    import datetime as dt
+    cutoff = f + dt.timedelta(seconds=(int((l - f).total_seconds()) + 1) // 2)
+    remaining = (f"(SELECT * FROM target_fct_prod WHERE event_time IS NULL "
+                 f"OR event_time >= TIMESTAMP '{cutoff}')")
+    wide = WIDE_FACT_SQL.replace("FROM fct_prod f", f"FROM {remaining} f")
+    assert_same(got, duck(odd, DAY_REVENUE_SQL.format(wide=wide)))
