@@ -40,18 +40,29 @@ def product_attributes(products: DataFrame, category: DataFrame) -> DataFrame:
             .join(codes, "category_id", "inner"))
 
 
-def wide_fact(fact: DataFrame, products: DataFrame, category: DataFrame, event_types: DataFrame) -> DataFrame:
-    """Each event with its type label and the product's category, brand and price; any miss drops the row.
-
-    The event-type join comes first, so a filter on ``event_type`` shrinks the fact before the product join.
-    """
+def wide_dimensions(products: DataFrame, category: DataFrame, event_types: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(event types, product attributes with category code), size-checked for broadcast once, so a stream
+    can attach them to every micro-batch without re-deriving them."""
     types = sized_broadcast(event_types.select("event_id", "event_type"))
     attrs = sized_broadcast(product_attributes(products, category))
+    return types, attrs
+
+
+def attach_wide(fact: DataFrame, types: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Inner-join events to prepared wide-fact dimensions."""
     return (fact.join(types, "event_id", "inner")
             .join(attrs, "product_id", "inner")
             .select(*WIDE_COLUMNS))
 
 
+def wide_fact(fact: DataFrame, products: DataFrame, category: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Each event with its type label and the product's category, brand and price; any miss drops the row.
+
+    The event-type join comes first, so a filter on ``event_type`` shrinks the fact before the product join.
+    """
+    return attach_wide(fact, *wide_dimensions(products, category, event_types))
+
+
 def lookup_enrich(events: DataFrame, products: DataFrame, category: DataFrame,
                   event_types: DataFrame) -> DataFrame:
     """Left-match enrichment: a NULL or unmatched key gives NULL attributes and never drops an event.
