@@ -137,3 +137,30 @@ def test_ingest_is_batch_split_invariant(spark, odd, scratch):
     t = ShopTables(spark, odd)
     got = I.ingest_topic(spark, odd, "fct_prod", base=t.target_fct_prod, stream=stream)
     assert rows_of(got) == rows_of(I.fact_stream_ingest(spark, odd))
+
+
+def test_processing_time_trigger_and_resume(spark, odd, scratch):
+    """A running query picks up files as they arrive; a stopped one resumes after its last batch."""
+    from shoplake.jobs.ingest import table_ingest
+
+    topic = spark.read.parquet(f"{odd}/shop_topic.parquet").where("topic = 'fct_prod'")
+    folder, out = f"{scratch}/topic", f"{scratch}/out"
+    pieces = [topic.where(f"msg_offset % 3 = {i}") for i in range(3)]
+    t = ShopTables(spark, odd)
+
+    def start():
+        ingest, target = table_ingest(spark, SPECS["fct_prod"], out, t.target_fct_prod)
+        stream = I.directory_topic_stream(spark, folder, max_files_per_trigger=1)
+        return ingest.run(stream, f"{out}/checkpoint", available_now=False, interval="1 second"), target
+
+    pieces[0].coalesce(1).write.mode("append").parquet(folder)
+    query, target = start()
+    query.processAllAvailable()
+    pieces[1].coalesce(1).write.mode("append").parquet(folder)
+    query.processAllAvailable()
+    query.stop()
+    pieces[2].coalesce(1).write.mode("append").parquet(folder)
+    query, target = start()
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(target.read(spark)) == rows_of(I.fact_stream_ingest(spark, odd))
