@@ -59,7 +59,8 @@ def revenue_by_month(wide: DataFrame) -> DataFrame:
 def revenue_by_quarter(wide: DataFrame) -> DataFrame:
     """(quarter 'yyyy-Q', revenue)."""
     g = _by_day(wide)
-    return g.groupBy(P.quarter_label(F.col("_d")).alias("quarter")).agg(F.sum("_revenue").cast(REVENUE).alias("revenue"))
+    quarter = P.quarter_label(F.col("_d")).alias("quarter")
+    return g.groupBy(quarter).agg(F.sum("_revenue").cast(REVENUE).alias("revenue"))
 
 
 def revenue_by_year(wide: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shoplake.jobs import ingest as I
 from shoplake.operators import enrich, reports
 from shoplake.schemas import SPECS
 from shoplake.sources.tables import ShopTables
-from test_messages import py_decode_fact, py_time, py_whole, topic_frame
+from test_messages import py_time, py_whole, topic_frame
 
 
 def py_decode(value, spec):
