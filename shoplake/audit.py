@@ -1,12 +1,15 @@
 """Append-only audit log of loads: INFO rows with the rows a step moved, ERROR rows when it failed.
 
 Counts come from ``DataFrame.observe`` on the write itself, so counting costs no second pass over the data.
-Audit rows are appended in their own small write, so they outlive a failed load.
+Audit rows are appended in their own small write, so they outlive a failed load. Each append goes to its
+own sub-folder, so jobs running concurrently (for example the per-table loads of one replication cycle)
+can share a log without sharing a commit directory.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,8 @@ def log_rows(spark: SparkSession, log_path: str, level: str, program: str, step:
     """Append one audit row; the message is cut to 1000 characters."""
     now = now or dt.datetime.now().replace(microsecond=0)
     row = [(now, level, program, step, message[:1000])]
-    spark.createDataFrame(row, LOG_TABLE).write.mode("append").parquet(log_path)
+    folder = f"{log_path.rstrip('/')}/{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(row, LOG_TABLE).coalesce(1).write.parquet(folder)
 
 
 def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -29,4 +33,4 @@ def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(LOG_TABLE).parquet(log_path)
+    return spark.read.schema(LOG_TABLE).option("recursiveFileLookup", "true").parquet(log_path)

@@ -7,6 +7,8 @@ topic is then drained into its insert-only target and the CSV lake by the stream
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.messages import encode_messages
@@ -16,31 +18,48 @@ from shoplake.schemas import SPECS
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables
 from shoplake.sources.topics import directory_topic_stream, read_topic_table, topic_path
-from shoplake.streaming.ingest import drain
+
+
+def _extract(t: ShopTables, name: str) -> DataFrame:
+    spec = SPECS[name]
+    source = getattr(t, name)
+    if name == "fct_prod":
+        return extract_fact(source, t.target_fct_prod, spec.span)
+    if spec.lookup:
+        return extract_lookup(source, spec, None)
+    return extract_changed(source, spec, None)
 
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one replication cycle for every table; returns (table_name, published, loaded) per table.
 
-    The fact's target starts as the given target copy; the other targets start empty.
+    The tables are independent: their extracts are published concurrently, and their six ingest streams
+    run as concurrent streaming queries. The fact's target starts as the given target copy; the other
+    targets start empty.
     """
     t = ShopTables(spark, data_dir)
     out = work_dir(spark, "replicate_tables")
     topics = f"{out}/topics"
-    counts = []
-    for name, spec in SPECS.items():
-        source = getattr(t, name)
+    names = list(SPECS)
+
+    def publish_one(name: str) -> None:
+        publish_with_audit(spark, encode_messages(_extract(t, name), SPECS[name]), topics, name,
+                           f"{out}/log", "replicate_tables")
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(publish_one, names))
+    targets, queries = {}, []
+    for name in names:
         base = t.target_fct_prod if name == "fct_prod" else None
-        if name == "fct_prod":
-            batch = extract_fact(source, base, spec.span)
-        elif spec.lookup:
-            batch = extract_lookup(source, spec, None)
-        else:
-            batch = extract_changed(source, spec, None)
-        publish_with_audit(spark, encode_messages(batch, spec), topics, name, f"{out}/log", "replicate_tables")
-        ingest, target = table_ingest(spark, spec, f"{out}/{name}", base, program="replicate_tables")
-        drain(ingest, directory_topic_stream(spark, topic_path(topics, name)), f"{out}/{name}/checkpoint")
+        ingest, targets[name] = table_ingest(spark, SPECS[name], f"{out}/{name}", base, program="replicate_tables")
+        stream = directory_topic_stream(spark, topic_path(topics, name))
+        queries.append(ingest.run(stream, f"{out}/{name}/checkpoint", available_now=True))
+    for query in queries:
+        query.awaitTermination()
+    counts = []
+    for name in names:
         published = read_topic_table(spark, topic_path(topics, name)).count()
-        loaded = target.read(spark).count() - (base.count() if base is not None else 0)
+        base = targets[name].base
+        loaded = targets[name].read(spark).count() - (base.count() if base is not None else 0)
         counts.append((name, published, loaded))
     return spark.createDataFrame(counts, "table_name string, published bigint, loaded bigint")

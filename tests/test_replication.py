@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from conftest import duck
+from shoplake import audit
 from shoplake.jobs.replication import replicate_tables
+from shoplake.session import checkpoint_root
 
 
 def test_replicate_tables(spark, odd):
@@ -15,3 +20,13 @@ def test_replicate_tables(spark, odd):
         n = duck(odd, f"SELECT count(*) FROM {name}")[0][0]
         assert got[name] == (n, n), name
     assert got["dim_event_type"] == (4, 4)
+
+
+def test_audit_rows_per_table(spark, odd):
+    replicate_tables(spark, odd)
+    root = checkpoint_root(spark).replace("file:", "")
+    latest = max(glob.glob(f"{root}/shoplake/replicate_tables-*"), key=os.path.getmtime)
+    rows = audit.read_log(spark, f"{latest}/log").collect()
+    assert sorted(r.message.split(":")[0] for r in rows) == sorted(
+        ["fct_prod", "dim_products", "dim_customers", "dim_suppliers", "category", "dim_event_type"])
+    assert all(r.level_log == "INFO" for r in rows)
