@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.messages import decode_messages, good_rows
 from shoplake.jobs.ingest import PURCHASE_DAYS, render_daily_sales
 from shoplake.jobs.maintenance import month_table, purge_month_table
+from shoplake.jobs.messages import decoded_sql
+from shoplake.jobs.reports import DAILY_SALES_SQL
 from shoplake.operators import enrich
 from shoplake.operators.joins import sized_broadcast
 from shoplake.plans import materialized as MV
@@ -170,3 +172,34 @@ def purge_then_refresh(spark: SparkSession, data_dir: str, max_rows: int | None
         purged = spark.read.parquet(f"{out}/purged")
         refresh_day_revenue(spark, report, t, purged.limit(0), purged, 1)
     return report.current(spark)
+
+_PRODUCT_COLUMNS = ", ".join(SPECS["dim_products"].columns)
+
+LATEST_PRODUCT_MESSAGES_SQL = f"""
+SELECT {_PRODUCT_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY last_update_date DESC NULLS LAST, msg_offset DESC) AS rn
+  FROM ({decoded_sql("dim_products")}) d WHERE ok) r
+WHERE rn = 1
+"""
+
+PRODUCT_UPSERT_FROM_TOPIC_SQL = f"""
+SELECT {", ".join(f"CASE WHEN take THEN c_{c} ELSE {c} END AS {c}" for c in SPECS["dim_products"].columns)}
+FROM (
+  SELECT p.*, {", ".join(f"c.{c} AS c_{c}" for c in SPECS["dim_products"].columns)},
+         p.product_id IS NULL OR coalesce(c.last_update_date > p.last_update_date, false) AS take
+  FROM dim_products p FULL OUTER JOIN ({LATEST_PRODUCT_MESSAGES_SQL}) c ON p.product_id = c.product_id) m
+"""
+
+_NEWER_PRICES_SQL = f"""
+SELECT product_id, price FROM (
+  SELECT m.product_id, m.price, row_number() OVER (PARTITION BY m.product_id
+                                                   ORDER BY m.last_update_date DESC, m.msg_offset DESC) AS rn
+  FROM ({decoded_sql("dim_products")}) m JOIN dim_products p ON m.product_id = p.product_id
+  WHERE m.ok AND m.last_update_date > p.last_update_date) r
+WHERE rn = 1
+"""
+
+REFRESH_DAILY_SALES_ON_PRICE_CHANGE_SQL = DAILY_SALES_SQL.replace("JOIN dim_products p", f"""JOIN (
+  SELECT p.product_id, CASE WHEN n.product_id IS NOT NULL THEN n.price ELSE p.price END AS price
+  FROM dim_products p LEFT JOIN ({_NEWER_PRICES_SQL}) n ON p.product_id = n.product_id) p""")
