@@ -230,3 +230,29 @@ WITH m AS (SELECT coalesce(max(id), 0) AS mark FROM target_fct_prod)
 SELECT id, (SELECT mark FROM m) + row_number() OVER (ORDER BY event_time ASC NULLS FIRST, id) AS new_id
 FROM fct_prod WHERE id > (SELECT mark FROM m)
 """
+
+COMPACTED_FACT_SQL = FACT_BY_MONTH_SQL
+
+_TARGET_PURGE = """
+WITH e AS (SELECT count(*) AS n, min(event_time) AS f, max(event_time) AS l FROM target_fct_prod),
+     c AS (SELECT n, f, f + to_seconds((date_diff('second', f, l) + 1) // 2) AS cutoff FROM e)
+"""
+
+PURGE_TARGET_WITH_LEDGER_SQL = _TARGET_PURGE + """
+SELECT c.f AS f_date, c.cutoff AS l_date,
+       (SELECT CAST(sum(p.price) AS DECIMAL(28,2)) FROM target_fct_prod t
+        JOIN dim_products p ON t.product_id = p.product_id
+        WHERE t.event_id = 3 AND t.event_time < c.cutoff) AS proceeds
+FROM c WHERE c.n > 100000000
+"""
+
+PURGE_REVENUE_RECONCILE_SQL = _TARGET_PURGE + """, r AS (
+  SELECT t.event_time, p.price FROM target_fct_prod t JOIN dim_products p ON t.product_id = p.product_id
+  WHERE t.event_id = 3)
+SELECT CAST(coalesce(sum(r.price), 0) AS DECIMAL(28,2)) AS total,
+       CAST(coalesce(sum(r.price) FILTER (WHERE c.n > c.n // 2 AND r.event_time < c.cutoff), 0)
+            AS DECIMAL(28,2)) AS purged,
+       CAST(coalesce(sum(r.price) FILTER (WHERE r.event_time IS NULL OR r.event_time >= c.cutoff), 0)
+            AS DECIMAL(28,2)) AS remaining
+FROM r, c
+"""

@@ -203,3 +203,9 @@ WHERE rn = 1
 REFRESH_DAILY_SALES_ON_PRICE_CHANGE_SQL = DAILY_SALES_SQL.replace("JOIN dim_products p", f"""JOIN (
   SELECT p.product_id, CASE WHEN n.product_id IS NOT NULL THEN n.price ELSE p.price END AS price
   FROM dim_products p LEFT JOIN ({_NEWER_PRICES_SQL}) n ON p.product_id = n.product_id) p""")
+
+PURGE_THEN_REFRESH_SQL = DAY_REVENUE_OVER.format(fact="""(
+    SELECT t.* FROM target_fct_prod t,
+         (SELECT min(event_time) + to_seconds((date_diff('second', min(event_time), max(event_time)) + 1) // 2)
+                 AS cutoff FROM target_fct_prod) c
+    WHERE t.event_time IS NULL OR t.event_time >= c.cutoff)""")
