@@ -1,4 +1,5 @@
-"""Shared fixtures: one local Spark session, the test-data folders, and a DuckDB runner for the SQL statements of the same results."""
+"""Shared fixtures: one local Spark session, the test-data folders, and a DuckDB runner for SQL statements
+of the same results."""
 
 from __future__ import annotations
 
