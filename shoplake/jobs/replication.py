@@ -20,6 +20,10 @@ from shoplake.sources.tables import ShopTables
 from shoplake.sources.topics import directory_topic_stream, read_topic_table, topic_path
 
 
+# The fact topic is spread over this many partitions by primary key, so consumers can read it in parallel.
+FACT_TOPIC_PARTITIONS = 4
+
+
 def _extract(t: ShopTables, name: str) -> DataFrame:
     spec = SPECS[name]
     source = getattr(t, name)
@@ -27,7 +31,8 @@ def _extract(t: ShopTables, name: str) -> DataFrame:
         return extract_fact(source, t.target_fct_prod, spec.span)
     if spec.lookup:
         return extract_lookup(source, spec, None)
-    return extract_changed(source, spec, None)
+    # Inclusive: rows stamped in the mark's own second are sent again; the ingest guard drops repeats.
+    return extract_changed(source, spec, None, inclusive=True)
 
 
 def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,8 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def publish_one(name: str) -> None:
         publish_with_audit(spark, encode_messages(_extract(t, name), SPECS[name]), topics, name,
-                           f"{out}/log", "replicate_tables")
+                           f"{out}/log", "replicate_tables",
+                           FACT_TOPIC_PARTITIONS if name == "fct_prod" else 1)
 
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         list(pool.map(publish_one, names))

@@ -23,11 +23,15 @@ def extract_by_key(src: DataFrame, key: str, mark, empty_mark=None) -> DataFrame
     return src.where(F.col(key) > F.lit(mark))
 
 
-def extract_by_timestamp(src: DataFrame, ts: str, mark) -> DataFrame:
-    """Rows changed after ``mark`` (strictly); every row, NULL times included, when the mark is NULL."""
+def extract_by_timestamp(src: DataFrame, ts: str, mark, inclusive: bool = False) -> DataFrame:
+    """Rows changed after ``mark`` (strictly); every row, NULL times included, when the mark is NULL.
+
+    ``inclusive`` also takes rows stamped in the mark's own second, which a one-second clock can commit after
+    the mark was read; a key guard downstream then drops the rows already loaded.
+    """
     if mark is None:
         return src
-    return src.where(F.col(ts) > F.lit(mark))
+    return src.where(F.col(ts) >= F.lit(mark)) if inclusive else src.where(F.col(ts) > F.lit(mark))
 
 
 def extract_key_range(src: DataFrame, key: str, mark: int, span: int = 1_000_000) -> DataFrame:

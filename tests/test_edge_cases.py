@@ -115,3 +115,11 @@ def test_filter_period_and_text_dates(spark, shop):
     df = spark.createDataFrame([("2019-12-30 10:00:00", "30.12.2019"), ("bad", "31.02.2019")], "a string, b string")
     got = [(r[0], r[1]) for r in df.select(day_from_text(df.a), day_from_dotted(df.b)).collect()]
     assert got == [(dt.date(2019, 12, 30), dt.date(2019, 12, 30)), (None, None)]
+
+
+def test_timestamp_extract_inclusive(spark, shop):
+    mark = T(2019, 1, 1)
+    products = shop["products"]
+    assert incremental.extract_by_timestamp(products, "last_update_date", mark).count() == 0
+    assert incremental.extract_by_timestamp(products, "last_update_date", mark, inclusive=True).count() == 4
+    assert incremental.extract_by_timestamp(products, "last_update_date", None).count() == 4

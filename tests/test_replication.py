@@ -30,3 +30,11 @@ def test_audit_rows_per_table(spark, odd):
     assert sorted(r.message.split(":")[0] for r in rows) == sorted(
         ["fct_prod", "dim_products", "dim_customers", "dim_suppliers", "category", "dim_event_type"])
     assert all(r.level_log == "INFO" for r in rows)
+
+
+def test_fact_topic_spread_over_partitions(spark, odd):
+    replicate_tables(spark, odd)
+    root = checkpoint_root(spark).replace("file:", "")
+    latest = max(glob.glob(f"{root}/shoplake/replicate_tables-*"), key=os.path.getmtime)
+    parts = spark.read.parquet(f"{latest}/topics/fct_prod").select("topic_partition").distinct().count()
+    assert parts == 4
