@@ -11,8 +11,10 @@ columns. Base rows are never corrected.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,13 +91,16 @@ class BatchTable:
         except AnalysisException:
             return None
 
-    def loaded(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """Rows of the loaded batches (below ``before`` when given), one copy per key for a keyed table."""
+    def loaded(self, spark: SparkSession, before: int | None = None, lo=None, hi=None) -> DataFrame | None:
+        """Rows of the loaded batches (below ``before`` when given, keys in [lo, hi] when given), one copy per
+        key for a keyed table."""
         loads = self.loads(spark)
         if loads is None:
             return None
         if before is not None:
             loads = loads.where(F.col("batch_id") < F.lit(before))
+        if lo is not None and self.key:
+            loads = loads.where(F.col(self.key).between(F.lit(lo), F.lit(hi)))
         rows = loads.select(*self.columns)
         if self.key:
             rows = dedup_earliest(rows, self.key, self.order, self.columns)
@@ -113,3 +118,60 @@ class BatchTable:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class BlockedBatchTable(BatchTable):
+    """A keyed Parquet ``BatchTable`` registered in the session catalog, partitioned by (batch_id, block)
+    with block = key div ``block_size``.
+
+    The files stay one folder per batch (``batch_id=<n>/block=<b>``), so a replayed batch still replaces
+    exactly its own folder. Reads restricted to a key range filter on ``block`` and are pruned by the
+    catalog: a long-running load lists only the blocks a new batch can collide with instead of every batch
+    folder it ever wrote. A new session re-registers the folders once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: str,
+                 base: DataFrame | None = None, block_size: int = 1_000_000, name: str | None = None):
+        super().__init__(path, schema, "parquet", base, key, order)
+        self.block_size = block_size
+        self.name = name or "batches_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}, batch_id BIGINT, block BIGINT) "
+                  f"USING parquet PARTITIONED BY (batch_id, block) LOCATION '{self.path}'")
+        if self.loads_folder_exists(spark):
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
+    def loads_folder_exists(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.format("binaryFile").load(self.path).limit(1).count()
+            return True
+        except AnalysisException:
+            return False
+
+    def block(self, col) -> "F.Column":
+        return F.floor(col / F.lit(self.block_size)).cast("long")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Replace this batch's folder and register the blocks it holds."""
+        spark = df.sparkSession
+        obs = Observation(f"{self.name}-{batch_id}")
+        out = df.select(*self.columns).withColumn("block", self.block(F.col(self.key)))
+        out = out.observe(obs, F.collect_set("block").alias("blocks"))
+        out.write.mode("overwrite").partitionBy("block").parquet(f"{self.path}/batch_id={batch_id}")
+        blocks = sorted(obs.get["blocks"] or [])
+        if blocks:
+            specs = " ".join(f"PARTITION (batch_id={batch_id}, block={b})" for b in blocks)
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        spark.sql(f"REFRESH TABLE {self.name}")
+
+    def loads(self, spark: SparkSession) -> DataFrame | None:
+        return spark.table(self.name).drop("block")
+
+    def loaded(self, spark: SparkSession, before: int | None = None, lo=None, hi=None) -> DataFrame | None:
+        rows = spark.table(self.name)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < F.lit(before))
+        if lo is not None:
+            rows = rows.where(F.col("block").between(self.block(F.lit(lo)), self.block(F.lit(hi)))
+                              & F.col(self.key).between(F.lit(lo), F.lit(hi)))
+        return dedup_earliest(rows.select(*self.columns), self.key, self.order, self.columns)

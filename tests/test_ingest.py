@@ -164,3 +164,20 @@ def test_processing_time_trigger_and_resume(spark, odd, scratch):
     query.processAllAvailable()
     query.stop()
     assert rows_of(target.read(spark)) == rows_of(I.fact_stream_ingest(spark, odd))
+
+
+def test_keyed_target_reads_prune_by_key_block(spark, scratch):
+    from shoplake.sources.lake import BlockedBatchTable
+
+    spec = SPECS["fct_prod"]
+    table = BlockedBatchTable(spark, f"{scratch}/t", spec.schema, "id", "event_time", block_size=100)
+    rows = spark.range(1, 1001).selectExpr("id", "1L AS event_id", "CAST(NULL AS TIMESTAMP_NTZ) AS event_time",
+                                          "id % 7 AS product_id", "id % 5 AS customer_id")
+    table.write(rows.where("id <= 500"), 0)
+    table.write(rows.where("id > 500"), 1)
+    hits = table.loaded(spark, before=2, lo=420, hi=610)
+    assert sorted(r.id for r in hits.collect()) == list(range(420, 611))
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "block" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    again = BlockedBatchTable(spark, f"{scratch}/t", spec.schema, "id", "event_time", block_size=100)
+    assert again.read(spark).count() == 1000
