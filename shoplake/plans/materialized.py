@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +73,17 @@ class StoredReport:
         self.table = BatchTable(path, shape.state_schema)
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The state written by the last change before ``batch_id`` (empty if none)."""
+        """The state written by the last change before ``batch_id`` (empty if none).
+
+        Changes are numbered consecutively, so that is normally the folder of ``batch_id - 1``, read directly
+        (its commit marker shows it is complete); only when it is missing are all state folders listed.
+        """
+        previous = f"{self.table.path}/batch_id={batch_id - 1}"
+        try:
+            spark.read.text(f"{previous}/_SUCCESS")
+            return spark.read.schema(self.shape.state_schema).parquet(previous)
+        except AnalysisException:
+            pass
         loads = self.table.loads(spark)
         if loads is None:
             return spark.createDataFrame([], self.shape.state_schema)
