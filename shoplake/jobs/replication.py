@@ -69,3 +69,19 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         loaded = targets[name].read(spark).count() - (base.count() if base is not None else 0)
         counts.append((name, published, loaded))
     return spark.createDataFrame(counts, "table_name string, published bigint, loaded bigint")
+
+
+def replicate_dimension(spark: SparkSession, source: DataFrame, target: DataFrame, table: str) -> DataFrame:
+    """One replication cycle of a timestamped dimension into an existing target copy; returns the target.
+
+    Rows changed at or after the target's last update are published and streamed in; keys the target
+    already holds are dropped (loading is insert-only, and the audit log counts the dropped rows).
+    """
+    spec = SPECS[table]
+    out = work_dir(spark, f"replicate_{table}")
+    topics = f"{out}/topics"
+    changed = extract_changed(source, spec, target, inclusive=True)
+    publish_with_audit(spark, encode_messages(changed, spec), topics, table, f"{out}/log", "replicate_dimension")
+    ingest, copy = table_ingest(spark, spec, f"{out}/{table}", target, program="replicate_dimension")
+    ingest.run(directory_topic_stream(spark, topic_path(topics, table)), f"{out}/checkpoint").awaitTermination()
+    return copy.read(spark)
