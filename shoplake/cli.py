@@ -3,8 +3,9 @@
     spark-submit shoplake/cli.py daily_sales hdfs:///shop/current --output hdfs:///reports/daily_sales
     python -m shoplake.cli --list
 
-Every public function of the ``shoplake.jobs`` modules that takes ``(spark, data_dir)`` is a job. The result
-is written as Parquet to ``--output`` (replacing it), or its first rows are printed with ``--show``.
+Every public function of the ``shoplake.jobs`` modules that takes ``(spark, data_dir)`` (further parameters
+having defaults) is a job. The result is written as Parquet to ``--output`` (replacing it), or its first rows
+are printed with ``--show``.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "data_dir"] and rest_have_defaults:
                 found[name] = fn
     return found
 
