@@ -45,3 +45,20 @@ def test_hot_key_shuffle_join_keeps_every_row(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_row_bound_follows_row_width(spark, odd):
+    from shoplake.operators.joins import broadcast_row_bound, row_width
+    products = ShopTables(spark, odd).dim_products
+    narrow = products.select("product_id", "price")
+    assert row_width(narrow.schema) == 16 + 8 + 8
+    assert broadcast_row_bound(products) < broadcast_row_bound(narrow)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = ShopTables(spark, odd).fct_prod.join(sized_broadcast(narrow, max_bytes=100), "product_id")
+        joined.collect()
+        assert "BroadcastExchange" not in plan_of(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
