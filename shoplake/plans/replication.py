@@ -32,8 +32,9 @@ def catch_up(spark: SparkSession, source: DataFrame, target: BatchTable, lake: B
         obs = Observation(f"{program}-{rounds}")
         rows = extract_key_range(source, key, start, span)
         batch_id = first_round + rounds
-        lake.write(rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top")), batch_id)
-        target.write(rows, batch_id)
+        # The round is read from the source once, into the target; the lake copy is made from that batch.
+        target.write(rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(key).alias("top")), batch_id)
+        lake.write(target.batch(spark, batch_id), batch_id)
         loaded, mark = obs.get["rows"], max(mark, obs.get["top"])
         audit.log_rows(spark, log_path, "INFO", program, f"round {batch_id}",
                        f"loaded {loaded} rows with {start} < {key} < {start + span}")

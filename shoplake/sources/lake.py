@@ -81,6 +81,13 @@ class BatchTable:
         else:
             out.write.mode("overwrite").parquet(target)
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one written batch."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        if self.fmt == "csv":
+            return spark.read.schema(self.schema).options(**CSV_READ).csv(folder)
+        return spark.read.schema(self.schema).parquet(folder)
+
     def loads(self, spark: SparkSession) -> DataFrame | None:
         """All loaded batches with their ``batch_id``, or None before the first load."""
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])

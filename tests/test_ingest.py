@@ -181,3 +181,18 @@ def test_keyed_target_reads_prune_by_key_block(spark, scratch):
     assert "PartitionFilters: [" in plan and "block" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     again = BlockedBatchTable(spark, f"{scratch}/t", spec.schema, "id", "event_time", block_size=100)
     assert again.read(spark).count() == 1000
+
+
+def test_catch_up_lake_matches_loaded_rows(spark, sf01, scratch):
+    from shoplake.plans.replication import catch_up
+    from shoplake.schemas import FCT_PROD
+    from shoplake.sources.lake import BatchTable
+
+    t = ShopTables(spark, sf01)
+    target = BatchTable(f"{scratch}/target", FCT_PROD, base=t.target_fct_prod)
+    lake = BatchTable(f"{scratch}/lake", FCT_PROD, fmt="csv")
+    rounds = catch_up(spark, t.fct_prod, target, lake, f"{scratch}/log")
+    assert rounds >= 2
+    loaded = target.read(spark).join(t.target_fct_prod.select("id"), "id", "left_anti")
+    assert rows_of(lake.read(spark)) == rows_of(loaded)
+    assert catch_up(spark, t.fct_prod, target, lake, f"{scratch}/log") == 0
