@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.messages import decode_messages, good_rows
-from shoplake.jobs.ingest import PURCHASE_DAYS, render_daily_sales
 from shoplake.jobs.maintenance import month_table, purge_month_table
 from shoplake.jobs.messages import decoded_sql
 from shoplake.jobs.reports import DAILY_SALES_SQL
@@ -23,6 +22,7 @@ from shoplake.schemas import PURCHASE, SPECS
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables
 from shoplake.sources.topics import topic_messages
+from shoplake.streaming.reports import PURCHASE_DAYS, render_daily_sales
 
 POSITION = ("topic_partition", "msg_offset")
 
