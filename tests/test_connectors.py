@@ -33,3 +33,18 @@ def test_month_fact_increment(spark, odd):
 
 def test_wide_fact_load(spark, odd):
     assert_same(C.wide_fact_load(spark, odd), duck(odd, WIDE_FACT_SQL))
+
+
+def test_csv_lake_reads_every_append(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from shoplake.schemas import DIM_PRODUCTS
+    from shoplake.sources import lake
+    from shoplake.sources.tables import ShopTables
+
+    products = ShopTables(spark, odd).dim_products
+    lake.csv_append(products.where(F.col("product_id") % 2 == 0), f"{scratch}/lake/load=0")
+    lake.csv_append(products.where(F.col("product_id") % 2 == 1), f"{scratch}/lake/load=1")
+    lake.csv_append(products.limit(0), f"{scratch}/lake/load=2")
+    assert_same(lake.csv_table(spark, DIM_PRODUCTS, f"{scratch}/lake"),
+                blank_to_null(duck(odd, "SELECT * FROM dim_products")))
