@@ -196,3 +196,31 @@ def test_catch_up_lake_matches_loaded_rows(spark, sf01, scratch):
     loaded = target.read(spark).join(t.target_fct_prod.select("id"), "id", "left_anti")
     assert rows_of(lake.read(spark)) == rows_of(loaded)
     assert catch_up(spark, t.fct_prod, target, lake, f"{scratch}/log") == 0
+
+
+def test_audit_counts_dropped_resent_products(spark, odd, scratch):
+    import re
+
+    from shoplake import audit
+    from shoplake.jobs.ingest import table_ingest
+
+    ingest, target = table_ingest(spark, SPECS["dim_products"], f"{scratch}/p")
+    ingest.process(ShopTables(spark, odd).shop_topic, 0)
+    rows = audit.read_log(spark, f"{scratch}/p/log").collect()
+    assert len(rows) == 1 and rows[0].level_log == "INFO"
+    loaded, received, dropped = (int(re.search(p, rows[0].message).group(1)) for p in
+                                 (r"loaded (\d+)", r"received (\d+)", r"dropped (\d+)"))
+    assert loaded == target.read(spark).count()
+    assert dropped == received - loaded and dropped > 0
+
+
+def test_publish_writes_count_to_audit(spark, sf001, scratch):
+    from shoplake import audit
+    from shoplake.functions.messages import encode_messages
+    from shoplake.jobs.messages import publish_with_audit
+
+    products = ShopTables(spark, sf001).dim_products
+    publish_with_audit(spark, encode_messages(products, SPECS["dim_products"]), f"{scratch}/topics",
+                       "dim_products", f"{scratch}/log", "publish_check")
+    rows = audit.read_log(spark, f"{scratch}/log").collect()
+    assert [r.message for r in rows] == [f"dim_products: sent {products.count()} rows"]
