@@ -48,3 +48,23 @@ def test_csv_lake_reads_every_append(spark, odd, scratch):
     lake.csv_append(products.limit(0), f"{scratch}/lake/load=2")
     assert_same(lake.csv_table(spark, DIM_PRODUCTS, f"{scratch}/lake"),
                 blank_to_null(duck(odd, "SELECT * FROM dim_products")))
+
+
+def test_wide_fact_keeps_prices_frozen_at_load(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import enrich
+    from shoplake.sources import lake
+    from shoplake.sources.tables import ShopTables
+
+    t = ShopTables(spark, odd)
+    spark.sql(f"CREATE TABLE frozen_wide (id BIGINT, event_time TIMESTAMP_NTZ, event_type STRING, "
+              f"product_id BIGINT, category_id BIGINT, category_code STRING, brand STRING, price DECIMAL(18,2), "
+              f"customer_id BIGINT) USING parquet LOCATION '{scratch}/wide'")
+    lake.insert_select(enrich.wide_fact(t.fct_prod, t.dim_products, t.category, t.dim_event_type), "frozen_wide")
+    before = sorted(map(tuple, spark.table("frozen_wide").collect()), key=repr)
+    repriced = t.dim_products.withColumn("price", F.col("price") + 1)
+    repriced.write.parquet(f"{scratch}/repriced")
+    assert enrich.priced_events(t.fct_prod, spark.read.parquet(f"{scratch}/repriced")).count() > 0
+    spark.sql("REFRESH TABLE frozen_wide")
+    assert sorted(map(tuple, spark.table("frozen_wide").collect()), key=repr) == before

@@ -224,3 +224,18 @@ def test_publish_writes_count_to_audit(spark, sf001, scratch):
                        "dim_products", f"{scratch}/log", "publish_check")
     rows = audit.read_log(spark, f"{scratch}/log").collect()
     assert [r.message for r in rows] == [f"dim_products: sent {products.count()} rows"]
+
+
+def test_failed_publish_leaves_an_error_row(spark, sf001, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from shoplake import audit
+    from shoplake.jobs.messages import publish_with_audit
+
+    broken = ShopTables(spark, sf001).dim_products.select(
+        F.lit("k").alias("key"), F.raise_error(F.lit("source unavailable")).cast("string").alias("value"))
+    with pytest.raises(Exception):
+        publish_with_audit(spark, broken, f"{scratch}/topics", "dim_products", f"{scratch}/log", "publish_check")
+    rows = audit.read_log(spark, f"{scratch}/log").collect()
+    assert len(rows) == 1 and rows[0].level_log == "ERROR" and "source unavailable" in rows[0].message
