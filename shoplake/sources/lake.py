@@ -134,7 +134,8 @@ class BlockedBatchTable(BatchTable):
     The files stay one folder per batch (``batch_id=<n>/block=<b>``), so a replayed batch still replaces
     exactly its own folder. Reads restricted to a key range filter on ``block`` and are pruned by the
     catalog: a long-running load lists only the blocks a new batch can collide with instead of every batch
-    folder it ever wrote. A new session re-registers the folders once.
+    folder it ever wrote. A catalog that does not know the table yet (a new session with the in-memory
+    catalog) registers its folders once.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: str,
@@ -142,18 +143,19 @@ class BlockedBatchTable(BatchTable):
         super().__init__(path, schema, "parquet", base, key, order)
         self.block_size = block_size
         self.name = name or "batches_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl}, batch_id BIGINT, block BIGINT) "
-                  f"USING parquet PARTITIONED BY (batch_id, block) LOCATION '{self.path}'")
-        if self.loads_folder_exists(spark):
-            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-
-    def loads_folder_exists(self, spark: SparkSession) -> bool:
+        if not spark.catalog.tableExists(self.name):
+            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(f"CREATE TABLE {self.name} ({ddl}, batch_id BIGINT, block BIGINT) "
+                      f"USING parquet PARTITIONED BY (batch_id, block) LOCATION '{self.path}'")
+            self._recover(spark)
+
+    def _recover(self, spark: SparkSession) -> None:
+        """Register the folders an earlier session wrote (none when the folder does not exist yet)."""
         try:
-            spark.read.format("binaryFile").load(self.path).limit(1).count()
-            return True
-        except AnalysisException:
-            return False
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        except Exception as exc:
+            if "FileNotFoundException" not in str(exc):
+                raise
 
     def block(self, col) -> "F.Column":
         return F.floor(col / F.lit(self.block_size)).cast("long")
