@@ -101,7 +101,8 @@ def report(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame
 def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without contaminated documents; in the others the words of test passages are cut out.
 
-    A cut word goes with the separators before it, so the rest of the text stays as it was.
+    A cut word goes with the separators before it, so the rest of the text stays as it was. ``n_chars``, if there,
+    follows the text.
     """
     columns = docs.columns
     joined = _with_hits(docs.withColumn("_row_key", row_key("doc_id", "text")), contamination(docs, items, window))
@@ -110,8 +111,11 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
     left = F.filter(pieces, lambda piece, i: ~F.array_contains("_hit_words", i + 1))
     hit = F.col("_hit_words").isNotNull()
     kept = joined.where(~F.when(hit, judge(F.size("_hit_words"), F.size(pieces))).otherwise(False))
-    return kept.withColumn("text", F.when(hit, F.concat(F.array_join(left, ""), tail)).otherwise(F.col("text"))) \
-        .select(*columns)
+    cut = kept.withColumn("text", F.when(hit, F.concat(F.array_join(left, ""), tail)).otherwise(F.col("text")))
+    if "n_chars" in columns:
+        size = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(hit, size).otherwise(F.col("n_chars")))
+    return cut.select(*columns)
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
