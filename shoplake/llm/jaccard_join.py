@@ -121,7 +121,10 @@ def common_shingles(docs: DataFrame, rules: JoinRules) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, prefix): the set's size, a 128-bit hash of it, and its first shingles."""
+    """(doc_id, n_shingles, set_a, set_b, prefix): the set's size, a 128-bit hash of it, and its first shingles.
+
+    Prefixes are lists of places in the common order, so they can be compared without knowing it.
+    """
     common = common_shingles(docs, rules)
     by_token = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[by_token], by_token.astype(np.int64)))
@@ -162,8 +165,37 @@ def signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>")
 
 
-def _similar_sizes(a: Column, b: Column, rules: JoinRules) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * rules.percent
+def _needed(a: Column, b: Column, rules: JoinRules) -> Column:
+    """Shingles that sets of sizes ``a`` and ``b`` must share to reach the threshold."""
+    return F.ceil((a + b) * rules.percent / (100 + rules.percent) - 1e-9)
+
+
+def _can_meet(size_a: Column, at_a: Column, size_b: Column, at_b: Column, rules: JoinRules) -> Column:
+    """Whether two similar sets could have their first common shingle at these positions of their order.
+
+    It also rules out sizes too far apart, as the sets can't share more than the smaller one has.
+    """
+    needed = _needed(size_a, size_b, rules)
+    return (size_a - at_a >= needed) & (size_b - at_b >= needed)
+
+
+def _plausible(pairs: DataFrame, signed: DataFrame, rules: JoinRules) -> DataFrame:
+    """``pairs`` (a, b) without those whose prefixes already differ too much.
+
+    Both sets are fully known up to the earlier end of the two prefixes; past it, they share at most what is left
+    of the smaller one.
+    """
+    ids = broadcast_within(_ids(pairs), BROADCAST_MAX_BYTES)
+    known = signed.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "prefix").dropDuplicates(["doc_id"])
+    both = (pairs.join(known.toDF("a", "size_a", "from_a"), "a").join(known.toDF("b", "size_b", "from_b"), "b")
+            .withColumn("end", F.least(F.array_max("from_a"), F.array_max("from_b"))))
+    rest = [F.col(f"size_{x}") - F.size(F.filter(f"from_{x}", lambda place: place <= F.col("end"))) for x in "ab"]
+    most = F.size(F.array_intersect("from_a", "from_b")) + F.least(*rest)
+    return both.where(most >= _needed(F.col("size_a"), F.col("size_b"), rules)).select("a", "b")
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
 
 def verified(pairs: DataFrame, docs: DataFrame, rules: JoinRules) -> DataFrame:
@@ -182,8 +214,8 @@ def verified(pairs: DataFrame, docs: DataFrame, rules: JoinRules) -> DataFrame:
                 keep.append(100 * both >= rules.percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    wanted = docs.select("doc_id", "text").join(broadcast_within(ids, BROADCAST_MAX_BYTES), "doc_id", "left_semi")
+    ids = broadcast_within(_ids(pairs), BROADCAST_MAX_BYTES)
+    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     full = wanted.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
     return (pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(full.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -202,41 +234,49 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = CONTRACT) -> DataFram
     checkpoint_root(docs.sparkSession)
     signed = signatures(docs, rules).checkpoint()
     same_set = ["n_shingles", "set_a", "set_b"]
-    sets = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id"),
-                                                                 F.first("prefix").alias("prefix"))
+    keys = signed.where("n_shingles > 0").select("doc_id", *same_set, F.xxhash64("prefix").alias("start"))
+    sets = keys.groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.first("start").alias("start"))
     # Sets with one size and prefix are a group, named by its smallest id.
-    grouped = sets.groupBy("n_shingles", "prefix").agg(F.min("id").alias("group"), F.count(F.lit(1)).alias("members"))
-    grouped = grouped.checkpoint()
-    crowds = grouped.where("members > 1")
-    members = (sets.join(broadcast_within(crowds, BROADCAST_MAX_BYTES, "prefix"), ["n_shingles", "prefix"])
-               .select("id", "group").where("id <> group")).checkpoint()
-
-    tokens = grouped.select("group", F.col("n_shingles").alias("size"), F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    postings = tokens.join(shared, "token").checkpoint()
-    weight = postings.groupBy("group").agg(F.sum("n").alias("weight"))
-    weighted = postings.join(weight, "group")
-    pivots = weighted.groupBy("token").agg(F.max(F.struct("weight", -F.col("group"), "size")).alias("pivot"))
-    first = (postings.join(pivots, "token").where(_similar_sizes(F.col("size"), F.col("pivot.size"), rules))
-             .select(F.col("group").alias("a"), (-F.col("pivot.col2")).alias("b")).where("a <> b").distinct()
-             .unionByName(members.select(F.col("id").alias("a"), F.col("group").alias("b"))))
-    links = verified(first.checkpoint(), docs, rules).checkpoint()
+    groups = sets.groupBy("n_shingles", "start").agg(F.min("id").alias("group"))
+    grouped = sets.join(groups, ["n_shingles", "start"]).select(*same_set, "id", "group").checkpoint()
+    members = grouped.where("id <> group").select("id", "group")
+    followers = keys.join(grouped, same_set).where("doc_id <> group").select("doc_id").distinct()
+
+    leaders = signed.join(broadcast_within(followers, BROADCAST_MAX_BYTES), "doc_id", "left_anti")
+    tokens = leaders.select(F.col("doc_id").alias("group"), F.col("n_shingles").alias("size"),
+                            F.posexplode("prefix").alias("at", "token"))
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
+    # The members of one group must meet each other too, if only at their first shingle.
+    crowds = members.select(F.col("group").alias("doc_id")).distinct()
+    starts = leaders.join(crowds, "doc_id", "left_semi").select(
+        F.element_at("prefix", 1).alias("token"), F.col("doc_id").alias("group"), F.col("n_shingles").alias("size"),
+        F.lit(0).alias("at"))
+    postings = tokens.join(shared, "token").unionByName(starts).checkpoint()
+    # In the least edited member of a family, the family's shingles come first.
+    pivots = (postings.groupBy("token").agg(F.min(F.struct("at", "group", "size")).alias("p"))
+              .select("token", F.col("p.group").alias("b"), F.col("p.size").alias("_size"), F.col("p.at").alias("_at")))
+    first = (postings.join(pivots, "token").where(F.col("group") != F.col("b"))
+             .where(_can_meet(F.col("size"), F.col("at"), F.col("_size"), F.col("_at"), rules))
+             .select(F.col("group").alias("a"), "b").unionByName(members.toDF("a", "b")).distinct().checkpoint())
+    links = verified(_plausible(first, signed, rules).checkpoint(), docs, rules).checkpoint()
 
     # What is left: groups that share a shingle and still hold different classes.
-    everyone = grouped.select(F.col("group").alias("id"), "group").unionByName(members.select("id", "group"))
-    active = everyone.join(postings.select("group").distinct(), "group", "left_semi")
-    placed = _classes(active, links).checkpoint()
-    open_tokens = (postings.join(placed, "group").groupBy("token")
-                   .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high"))
-    still = (postings.join(open_tokens.select("token"), "token").join(placed, "group")
-             .select("token", "size", "id", "component"))
-    other = still.select("token", F.col("size").alias("_size"), F.col("id").alias("b"), F.col("component").alias("_component"))
-    rest = (still.join(other, "token").where((F.col("id") < F.col("b")) & (F.col("component") != F.col("_component")))
-            .where(_similar_sizes(F.col("size"), F.col("_size"), rules)).select(F.col("id").alias("a"), "b").distinct())
-    links = links.unionByName(verified(rest.checkpoint(), docs, rules)).checkpoint()
-
-    copies = sets.drop("prefix")
-    named = _classes(copies, links).drop("id")
+    everyone = grouped.select("id", "group").join(postings.select("group").distinct(), "group", "left_semi")
+    placed = _classes(everyone, links).checkpoint()
+    still = postings.join(placed, "group").select("token", "at", "size", "id", "component")
+    open_tokens = (still.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low <> high").select("token"))
+    still = still.join(open_tokens, "token")
+    # The smaller set of a similar pair has a common shingle among even fewer of its first ones.
+    small = (still.where(F.col("size") - F.col("at") >= _needed(F.col("size"), F.col("size"), rules))
+             .toDF("token", "_at", "_size", "b", "_component"))
+    ordered = (F.col("size") > F.col("_size")) | ((F.col("size") == F.col("_size")) & (F.col("id") > F.col("b")))
+    rest = (still.join(small, "token").where(ordered & (F.col("component") != F.col("_component")))
+            .where(_can_meet(F.col("size"), F.col("at"), F.col("_size"), F.col("_at"), rules))
+            .select(F.col("id").alias("a"), "b").distinct().checkpoint())
+    links = links.unionByName(verified(_plausible(rest, signed, rules).checkpoint(), docs, rules)).checkpoint()
+
+    named = _classes(grouped.select(*same_set, "id"), links).drop("id")
     same = (F.col("s.set_a") == F.col("c.set_a")) & (F.col("s.set_b") == F.col("c.set_b")) \
         & (F.col("s.n_shingles") == F.col("c.n_shingles"))
     return (signed.drop("prefix").alias("s").join(named.alias("c"), same, "left")
