@@ -19,9 +19,9 @@ from shoplake.schemas import LOG_TABLE
 
 def log_rows(spark: SparkSession, log_path: str, level: str, program: str, step: str, message: str,
              now: dt.datetime | None = None) -> None:
-    """Append one audit row; the message is cut to 1000 characters."""
+    """Append one audit row."""
     now = now or dt.datetime.now().replace(microsecond=0)
-    row = [(now, level, program, step, message[:1000])]
+    row = [(now, level, program, step, message)]
     folder = f"{log_path.rstrip('/')}/{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
     spark.createDataFrame(row, LOG_TABLE).coalesce(1).write.parquet(folder)
 

@@ -18,6 +18,13 @@ from shoplake.schemas import TableSpec
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Any number of decimals, as long as they are zero.
+WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
+# A whole value that is one object of plain fields. JSON readers stop at the end of the first object and accept
+# single quotes, so they can't tell.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FIELD = rf"\s*{_TEXT}\s*:\s*(?:{_TEXT}|-?\d[\d.eE+-]*|true|false|null)\s*"
+JSON_OBJECT = rf"(?s)^\s*\{{(?:{_FIELD}(?:,{_FIELD})*+)?\s*\}}\s*$"
 # Numbers are sent with ten decimal places.
 WIRE_DECIMAL = "decimal(38,10)"
 
@@ -46,8 +53,7 @@ def encode_messages(df: DataFrame, spec: TableSpec, key: Column | None = None) -
 
 def whole_number(text: Column) -> Column:
     """A bigint from '12.0000000000' or '12'; NULL for anything that is not a whole number in range."""
-    d = text.try_cast(WIRE_DECIMAL)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def decode_field(text: Column, dtype: T.DataType) -> Column:
@@ -75,7 +81,7 @@ def decode_messages(messages: DataFrame, spec: TableSpec, keep: tuple[str, ...]
     parsed = messages.select(*keep, "value", F.json_tuple(F.col("value"), *names).alias(*names))
     typed = [decode_field(F.col(f.name.upper()), f.dataType).alias(f.name) for f in spec.schema.fields]
     rows = parsed.select(*keep, "value", *typed)
-    return rows.withColumn("_ok", F.col(spec.key).isNotNull())
+    return rows.withColumn("_ok", F.col(spec.key).isNotNull() & F.col("value").rlike(JSON_OBJECT))
 
 
 def good_rows(decoded: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -141,6 +141,7 @@ def purge_revenue_reconcile(spark: SparkSession, data_dir: str, max_rows: int |
     ledger = purge_month_table(spark, name, out, max_rows, "purge_revenue_reconcile", t.dim_products)
     remaining = purchase_revenue(spark.table(name), t.dim_products)
     purged = ledger[2] if ledger and ledger[2] is not None else 0
+    total, remaining = total or 0, remaining or 0
     schema = "total decimal(28,2), purged decimal(28,2), remaining decimal(28,2)"
     return spark.createDataFrame([(total, purged, remaining)], schema)
 

@@ -95,15 +95,18 @@ def _repoint(spark: SparkSession, name: str, month, location: str) -> None:
 
 
 def compact_table(spark: SparkSession, name: str, rows_per_file: int, work: str) -> list:
-    """Rewrite the fragmented partitions of a month table into files of at most ``rows_per_file`` rows.
+    """Rewrite partitions with too many or too large files into files of at most ``rows_per_file`` rows.
 
     Rows get consecutive positions in (month, time, rest) order; position / rows_per_file picks the file, so
     a partition ends with ceil(rows / rows_per_file) files. Each rewritten partition is repointed to its new
     folder in one catalog operation. Returns the months rewritten.
     """
     table = spark.table(name)
-    report = partition_report(table)
-    fragmented = report.where(F.col("file_count") > F.ceil(F.col("row_count") / F.lit(rows_per_file)))
+    files = (table.select(MONTH, F.col("_metadata.file_path").alias("file")).groupBy(MONTH, "file")
+             .agg(F.count(F.lit(1)).alias("n")).groupBy(MONTH)
+             .agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("rows"), F.max("n").alias("largest")))
+    fragmented = files.where((F.col("files") > F.ceil(F.col("rows") / F.lit(rows_per_file)))
+                             | (F.col("largest") > rows_per_file))
     months = [r[MONTH] for r in fragmented.select(MONTH).collect()]
     if not months:
         return []
@@ -128,20 +131,29 @@ def compact_table(spark: SparkSession, name: str, rows_per_file: int, work: str)
 
 
 def purge_before(spark: SparkSession, name: str, cutoff: dt.datetime, work: str, ts: str = "event_time") -> None:
-    """Delete rows with ``ts < cutoff``: drop whole expired months, rewrite the month holding the cutoff.
+    """Delete rows with ``ts < cutoff``: empty the expired months, rewrite the month holding the cutoff.
 
-    NULL-time rows live in their own partition and are kept.
+    Months are overwritten in the table's own folder, so registering that folder again brings no purged row
+    back. The rows to keep are staged first; if the rewrite fails, they are still in ``work``. NULL-time rows
+    live in their own partition and are kept.
     """
+    root = next(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r["col_name"] == "Location")
+    fields = [f for f in spark.table(name).schema if f.name != MONTH]
+    columns = ", ".join(f"`{f.name}`" for f in fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
     cut_month = cutoff.strftime("%Y-%m")
     months = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
     if cut_month in months:
         kept = spark.table(name).where((F.col(MONTH) == cut_month) & (F.col(ts) >= F.lit(cutoff)))
         folder = f"{work.rstrip('/')}/purge-{uuid.uuid4().hex[:8]}/{MONTH}={cut_month}"
         kept.drop(MONTH).write.parquet(folder)
-        _repoint(spark, name, cut_month, folder)
+        _repoint(spark, name, cut_month, f"{root}/{MONTH}={cut_month}")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_spec(cut_month)}) SELECT {columns} FROM parquet.`{folder}`")
     for month in months:
         if month != NULL_PARTITION and month < cut_month:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({MONTH}='{month}')")
+            _repoint(spark, name, month, f"{root}/{MONTH}={month}")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_spec(month)}) SELECT {nothing} WHERE false")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_spec(month)})")
     spark.sql(f"REFRESH TABLE {name}")
 
 

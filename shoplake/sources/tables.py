@@ -11,6 +11,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream, be the table one file or a folder of part files.
+
+    Given as a pattern that only the table matches: a stream takes a plain path for a folder.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's declared schema (no inference).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from shoplake.jobs import connectors as C
 from shoplake.jobs.reports import MONTH_FACT_SQL, WIDE_FACT_SQL
 

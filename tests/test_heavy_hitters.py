@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from comparison import duck
 from shoplake.jobs.reports import approx_best_sellers
 from shoplake.operators.heavy_hitters import heavy_hitters
 

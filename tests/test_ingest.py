@@ -7,7 +7,7 @@ import json
 
 import pandas as pd
 
-from conftest import assert_same, duck, rows_of
+from comparison import assert_same, duck, rows_of
 from shoplake.jobs import ingest as I
 from shoplake.operators import enrich, reports
 from shoplake.schemas import SPECS
@@ -239,3 +239,10 @@ def test_failed_publish_leaves_an_error_row(spark, sf001, scratch):
         publish_with_audit(spark, broken, f"{scratch}/topics", "dim_products", f"{scratch}/log", "publish_check")
     rows = audit.read_log(spark, f"{scratch}/log").collect()
     assert len(rows) == 1 and rows[0].level_log == "ERROR" and "source unavailable" in rows[0].message
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, scratch):
+    for name in ("shop_topic", "fct_prod", "target_fct_prod", "dim_products", "category", "dim_event_type"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert_same(I.fact_stream_ingest(spark, scratch), [tuple(r) for r in I.fact_stream_ingest(spark, odd).collect()])
+    assert I.wide_fact_stream_enrich(spark, scratch).count() == spark.read.parquet(f"{odd}/fct_prod.parquet").count()

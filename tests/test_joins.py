@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparison import rows_of
 from shoplake.operators.joins import sized_broadcast
 from shoplake.sources.tables import ShopTables
 

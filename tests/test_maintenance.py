@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, rows_of
+from comparison import assert_same, duck, rows_of
 from shoplake.jobs import maintenance as J
 from shoplake.operators import keys
 from shoplake.operators import maintenance as MT
@@ -129,3 +129,20 @@ def test_star_schema_setup(spark, sf001):
     assert cols[("dim_products", "price")] == ("decimal(18,2)", 6)
     assert len(cols) == 5 + 7 + 8 + 6 + 2 + 2
     assert rows_of(got) == rows_of(J.star_schema_setup(spark, sf001))
+
+
+def test_purged_rows_stay_gone_after_recovery(spark, odd):
+    name, out = J.month_table(spark, ShopTables(spark, odd).fct_prod, "purged_fact")
+    J.purge_month_table(spark, name, out, 10, "test")
+    left = spark.table(name).count()
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    assert 0 < left == spark.table(name).count() < ShopTables(spark, odd).fct_prod.count()
+
+
+def test_compaction_splits_large_files(spark, odd, scratch):
+    table = MT.partition_by_month(ShopTables(spark, odd).fct_prod, f"{scratch}/fact", "large_files", parts=1)
+    before = table.count()
+    MT.compact_table(spark, "large_files", 20, scratch)
+    sizes = spark.table("large_files").groupBy(F.col("_metadata.file_path")).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 20
+    assert spark.table("large_files").count() == before

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pandas as pd
 
-from conftest import assert_same, duck, rows_of
+from comparison import assert_same, duck, rows_of
 from shoplake.jobs import materialized as J
 from shoplake.jobs.reports import WIDE_FACT_SQL
 from shoplake.plans import materialized as MV

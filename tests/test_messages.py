@@ -9,7 +9,7 @@ import re
 
 import pandas as pd
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from shoplake.functions.messages import decode_messages, encode_messages, good_rows
 from shoplake.jobs import messages as M
 from shoplake.schemas import SPECS
@@ -141,3 +141,13 @@ def test_guard_max_mode(spark, odd):
 
 def test_reconcile_matches_sql(spark, odd):
     assert_same(M.source_target_reconcile(spark, odd), duck(odd, M.SOURCE_TARGET_RECONCILE_SQL))
+
+
+def test_only_whole_json_objects_with_whole_keys_are_good(spark):
+    # Made-up messages, some broken on purpose.
+    values = ['{"ID":"12.0"}', '{"ID":12, "X":"a \\" b}"}', '{"ID":"12.0"} trailing', "{'ID':'12.0'}",
+              '{"ID":"12.00000000001"}', '{"ID":"12.5"}', '[{"ID":"1"}]', '{"ID":"1"}{"ID":"2"}', None]
+    from shoplake.functions.messages import decode_messages
+    from shoplake.schemas import SPECS
+    rows = decode_messages(spark.createDataFrame([(v,) for v in values], "value string"), SPECS["fct_prod"]).collect()
+    assert {r["value"] for r in rows if r["_ok"]} == set(values[:2])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from conftest import duck
+from comparison import duck
 from shoplake import audit
 from shoplake.jobs.replication import replicate_tables
 from shoplake.session import checkpoint_root

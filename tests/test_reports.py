@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 from shoplake.jobs import reports as R
 
 CASES = [
