@@ -20,15 +20,20 @@ def split_remainder(parts: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, each: bool = False) -> DataFrame:
     """``docs`` with ``label`` for at most ``limit`` documents (of each label, if ``each``), by a hash of their id.
 
-    Only ids and labels are ranked, and each task keeps its best candidates, so texts are not shuffled. The
-    picked ids are few by construction and broadcast.
+    The smallest hashes are picked. A count first tells which hashes can be among them, so the documents that are
+    ranked are some ``2 * limit`` however large the corpus or one label is. Texts are not shuffled, and the picked ids
+    are few by construction and broadcast. So are the sizes of the labels: a model holds every label it learns.
     """
     known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5  # evenly spread from 0 to 1
     if each:
+        sizes = known.groupBy("_label").agg(F.count(F.lit(1)).alias("_size"))
+        near = known.join(F.broadcast(sizes), "_label").where(place * F.col("_size") <= 2 * limit + 100)
         order = Window.partitionBy("_label").orderBy(F.xxhash64("doc_id"), "doc_id")
-        picked = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n")
+        picked = near.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= limit).drop("_n", "_size")
     else:
-        picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+        near = known.where(place * known.count() <= 2 * limit + 100)
+        picked = near.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return docs.join(F.broadcast(picked), "doc_id").withColumnRenamed("_label", "label")
 
 
