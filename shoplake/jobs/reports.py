@@ -15,8 +15,12 @@ from shoplake.operators.heavy_hitters import heavy_hitters
 from shoplake.sources.tables import ShopTables
 
 
+def _star(t: ShopTables) -> tuple[DataFrame, ...]:
+    return t.fct_prod, t.dim_products, t.category, t.dim_event_type
+
+
 def _wide(t: ShopTables) -> DataFrame:
-    return enrich.wide_fact(t.fct_prod, t.dim_products, t.category, t.dim_event_type)
+    return enrich.wide_fact(*_star(t))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,30 +73,35 @@ def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases per product over the wide fact."""
-    return reports.product_purchases(_wide(ShopTables(spark, data_dir)))
+    return reports.product_purchases(*_star(ShopTables(spark, data_dir)))
 
 
 def product_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removals from cart per product over the wide fact."""
-    return reports.product_removals(_wide(ShopTables(spark, data_dir)))
+    return reports.product_removals(*_star(ShopTables(spark, data_dir)))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k most purchased products with name, brand and price."""
     t = ShopTables(spark, data_dir)
-    return reports.top_products(_wide(t), t.dim_products, k)
+    return reports.top_products(reports.product_purchases(*_star(t)), t.dim_products, k)
 
 
 def bottom_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k least purchased products (bought at least once) with name, brand and price."""
     t = ShopTables(spark, data_dir)
-    return reports.bottom_products(_wide(t), t.dim_products, k)
+    return reports.bottom_products(reports.product_purchases(*_star(t)), t.dim_products, k)
 
 
 def most_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All removed products with their removal counts, most removed first."""
     t = ShopTables(spark, data_dir)
-    return reports.most_removed(_wide(t), t.dim_products)
+    return reports.most_removed(reports.product_removals(*_star(t)), t.dim_products)
+
+
+def best_sellers_by_period(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most purchased products of every day, week, month and year."""
+    return reports.best_sellers_by_period(ShopTables(spark, data_dir).fct_prod, k)
 
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +268,18 @@ SELECT c.category_id, c.category_code FROM category c
 WHERE NOT EXISTS (SELECT 1 FROM dim_suppliers s WHERE s.category_id = c.category_id)
 """
 
+BEST_SELLERS_BY_PERIOD_SQL = """
+SELECT period, start_date, place, product_id, products_sold
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY period, start_date
+                                        ORDER BY products_sold DESC, product_id) AS INTEGER) AS place
+      FROM (SELECT period, CAST(date_trunc(period, event_time) AS DATE) AS start_date, product_id,
+                   count(*) AS products_sold
+            FROM fct_prod, (VALUES ('day'), ('week'), ('month'), ('year')) p(period)
+            WHERE event_id = 3 AND event_time IS NOT NULL AND product_id IS NOT NULL
+            GROUP BY ALL) s) r
+WHERE place <= 5
+"""
+
 SCALAR_FUNCTIONS_SQL = """
 SELECT id, strftime(event_time, '%Y-%m-%d') AS day, strftime(event_time, '%d.%m.%Y') AS day_dotted,
        strftime(event_time, '%Y-%m') AS month, strftime(event_time, '%Y') AS year,

@@ -1,51 +1,32 @@
-"""Heavy hitters in one pass with bounded memory: a Misra-Gries summary per task, summed across tasks.
+"""Heavy hitters in one pass with bounded memory, by Spark's built-in frequent-item sketch.
 
-Each task keeps at most ``k`` counters. It adds the exact counts of each Arrow batch to its counters and,
-when more than ``k`` keys are held, subtracts the (k+1)-th largest count from all of them and drops the
-ones that reach zero. Every subtraction removes at least k+1 units, so a task under-counts any key by at most
-n_task / (k+1). Summing the summaries of all tasks therefore under-counts by at most N / (k+1) <= eps * N
-with k + 1 >= 1 / eps, whatever the number of distinct keys; the shuffle moves at most k rows per task.
+A sketch that tracks ``n`` items over-counts an item by at most 3.5 / n of all rows, so ``ceil(3.5 / eps)`` tracked
+items keep every count within ``eps``. Each task fills one sketch. Sketches are merged in two steps, so that no task
+receives those of all others.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SUMMARY = T.StructType([T.StructField("item", T.LongType()), T.StructField("est", T.LongType()),
-                        T.StructField("is_total", T.BooleanType())])
-
-
-def _summarize(column: str, k: int):
-    def run(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            total += len(values)
-            counters = counters.add(values.astype("int64").value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"item": counters.index.astype("int64"), "est": counters.values.astype("int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "est": [total], "is_total": [True]})],
-                        ignore_index=True).astype({"item": "Int64"})
-    return run
+MERGE_GROUPS = 256
 
 
 def heavy_hitters(df: DataFrame, column: str, phi: float, eps: float) -> DataFrame:
     """(column, est_count) for every key with count >= phi * N (none below (phi - eps) * N), where
-    count - eps * N <= est_count <= count and N counts the non-NULL keys."""
-    k = math.ceil(1 / eps)
-    summaries = df.select(column).mapInPandas(_summarize(column, k), SUMMARY)
-    # At most k rows per task survive; keep them so the fact is read once for both the total and the keys.
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("est").alias("est")).persist()
-    n = merged.where("is_total").agg(F.sum("est")).collect()[0][0] or 0
-    return (merged.where(~F.col("is_total") & (F.col("est") >= F.lit((phi - eps) * n)))
-            .select(F.col("item").alias(column), F.col("est").cast("long").alias("est_count")))
+    count <= est_count <= count + eps * N and N counts the non-NULL keys. ``eps`` is at least 3.5e-6."""
+    tracked = math.ceil(3.5 / eps)
+    # No more keys than this can reach the smallest count that is let through.
+    most = math.ceil(1 / (phi - eps))
+    parts = (df.select(column).where(F.col(column).isNotNull())
+             .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group"))
+             .agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("_sketch"),
+                  F.count(F.lit(1)).alias("_rows")))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
+                       F.sum("_rows").alias("_rows")).where(F.col("_rows") > 0)
+    found = merged.select("_rows", F.expr(f"inline(approx_top_k_estimate(_sketch, {most}))"))
+    return (found.where(F.col("count") >= phi * F.col("_rows"))
+            .select(F.col("item").alias(column), F.col("count").alias("est_count")))

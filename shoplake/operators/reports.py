@@ -11,11 +11,11 @@ a hot product or a busy day collapses to one row per task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import periods as P
-from shoplake.operators.enrich import describe_products
+from shoplake.operators.enrich import describe_products, product_attributes
 from shoplake.operators.joins import sized_broadcast
 from shoplake.schemas import PURCHASE
 
@@ -124,43 +124,76 @@ def category_sales(wide: DataFrame, event: str = "purchase") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products_sold"), F.sum("price").alias("revenue")))
 
 
-def product_purchases(wide: DataFrame) -> DataFrame:
+def product_events(fact: DataFrame, products: DataFrame, category: DataFrame, event_types: DataFrame,
+                   event: str, name: str) -> DataFrame:
+    """(product_id, ``name``): the wide fact's events of one type per product.
+
+    Events are counted before the join to the products, so a hot product is one row per task by then.
+    """
+    types = filter_events(sized_broadcast(event_types.select("event_id", "event_type")), event)
+    counts = (fact.select("event_id", "product_id").where(F.col("product_id").isNotNull())
+              .join(types, "event_id", "left_semi")
+              .groupBy("product_id").agg(F.count(F.lit(1)).alias(name)))
+    return counts.join(product_attributes(products, category), "product_id", "left_semi")
+
+
+def product_purchases(fact: DataFrame, products: DataFrame, category: DataFrame,
+                      event_types: DataFrame) -> DataFrame:
     """(product_id, products_sold) for purchases."""
-    return (filter_events(wide, "purchase").groupBy("product_id")
-            .agg(F.count("product_id").alias("products_sold")))
+    return product_events(fact, products, category, event_types, "purchase", "products_sold")
 
 
-def product_removals(wide: DataFrame) -> DataFrame:
+def product_removals(fact: DataFrame, products: DataFrame, category: DataFrame,
+                     event_types: DataFrame) -> DataFrame:
     """(product_id, counter) for removals from cart."""
-    return (filter_events(wide, "remove").groupBy("product_id")
-            .agg(F.count("event_type").alias("counter")))
+    return product_events(fact, products, category, event_types, "remove", "counter")
 
 
-def top_products(wide: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def top_products(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k most purchased products with name, brand and price; ties go to the smaller product id.
 
     Counts first, attributes after: the join sees one row per product, and the ordered limit runs as a
     per-partition top-k followed by a k-row merge.
     """
-    described = describe_products(product_purchases(wide), products)
+    described = describe_products(purchases, products)
     return (described.orderBy(F.desc("products_sold"), F.asc("product_id")).limit(k)
             .select("product_id", "products_sold", "name", "brand", "price"))
 
 
-def bottom_products(wide: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def bottom_products(purchases: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k least purchased products among those bought at least once."""
-    described = describe_products(product_purchases(wide), products)
+    described = describe_products(purchases, products)
     return (described.orderBy(F.asc("products_sold"), F.asc("product_id")).limit(k)
             .select("product_id", "products_sold", "name", "brand", "price"))
 
 
-def most_removed(wide: DataFrame, products: DataFrame) -> DataFrame:
+def most_removed(removals: DataFrame, products: DataFrame) -> DataFrame:
     """Every removed product with its removal count, name, brand and price, most removed first."""
-    described = describe_products(product_removals(wide), products)
+    described = describe_products(removals, products)
     return (described.orderBy(F.desc("counter"), F.asc("product_id"))
             .select("product_id", "counter", "name", "brand", "price"))
 
 
+def best_sellers_by_period(fact: DataFrame, k: int = 5) -> DataFrame:
+    """(period, start_date, place, product_id, products_sold): the k most purchased products of every day, week,
+    month and year; ties go to the smaller product id.
+
+    Events are counted once, per day and product; the longer periods add up those counts. Each task keeps its
+    k best of a period before they are ranked.
+    """
+    day = F.to_date("event_time")
+    daily = (filter_events(fact.select("event_id", "event_time", "product_id"), PURCHASE)
+             .where(F.col("event_time").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy(day.alias("_day"), "product_id").agg(F.count(F.lit(1)).alias("_n")))
+    starts = [("day", F.col("_day"))] + [(p, F.trunc("_day", p)) for p in ("week", "month", "year")]
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), start.alias("start_date")) for p, start in starts])
+    sold = (daily.select("product_id", "_n", F.inline(periods))
+            .groupBy("period", "start_date", "product_id").agg(F.sum("_n").alias("products_sold")))
+    order = Window.partitionBy("period", "start_date").orderBy(F.desc("products_sold"), "product_id")
+    return (sold.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+            .select("period", "start_date", "place", "product_id", "products_sold"))
+
+
 # --- lake reports over the month fact -------------------------------------------------------------------------
 
 def month_fact_revenue(month_fact: DataFrame) -> DataFrame:

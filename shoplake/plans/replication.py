@@ -4,7 +4,7 @@ Each round reads the target's mark, loads source rows with ``mark < id < mark +
 target (one folder per round, so a retried round replaces itself), and writes an audit row. A round whose
 range is empty while the source still has larger ids starts just below the next source id instead, so a gap
 in the ids wider than one range cannot stall replication. A round finishes both writes before the next mark
-is read.
+is read; a run that follows a failed one first copies the round that the lake lacks from the target.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ def catch_up(spark: SparkSession, source: DataFrame, target: BatchTable, lake: B
     """Run rounds until no source key exceeds the mark; returns the number of rounds."""
     loads = target.loads(spark)
     first_round = 0 if loads is None else (loads.agg(F.max("batch_id")).collect()[0][0] or 0) + 1
+    if first_round and not lake.complete(spark, first_round - 1):
+        lake.write(target.batch(spark, first_round - 1), first_round - 1)
+        audit.log_rows(spark, log_path, "INFO", program, f"round {first_round - 1}", "completed in the lake")
     mark = high_water_mark(target.read(spark), key, 0)
     rounds = 0
     while True:

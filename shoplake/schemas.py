@@ -89,6 +89,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "dim_products": DIM_PRODUCTS,
     "dim_customers": DIM_CUSTOMERS,
     "dim_suppliers": DIM_SUPPLIERS,
+    "target_dim_products": DIM_PRODUCTS,
+    "target_dim_customers": DIM_CUSTOMERS,
+    "target_dim_suppliers": DIM_SUPPLIERS,
     "category": CATEGORY,
     "dim_event_type": DIM_EVENT_TYPE,
     "shop_topic": TOPIC,

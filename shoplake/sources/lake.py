@@ -88,6 +88,14 @@ class BatchTable:
             return spark.read.schema(self.schema).options(**CSV_READ).csv(folder)
         return spark.read.schema(self.schema).parquet(folder)
 
+    def complete(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch was written to its end, by its commit marker."""
+        try:
+            spark.read.text(f"{self.path}/batch_id={batch_id}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
+
     def loads(self, spark: SparkSession) -> DataFrame | None:
         """All loaded batches with their ``batch_id``, or None before the first load."""
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])

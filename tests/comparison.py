@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["fct_prod", "target_fct_prod", "dim_products", "dim_customers", "dim_suppliers", "category",
-          "dim_event_type", "shop_topic"]
+          "dim_event_type", "shop_topic", "target_dim_products", "target_dim_customers", "target_dim_suppliers"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

@@ -68,8 +68,9 @@ def test_category_sales(shop):
 
 
 def test_top_bottom_and_best_sellers(shop):
-    top = [r.product_id for r in reports.top_products(shop["wide"], shop["products"]).collect()]
-    bottom = [r.product_id for r in reports.bottom_products(shop["wide"], shop["products"]).collect()]
+    sold = reports.product_purchases(shop["fact"], shop["products"], shop["category"], shop["types"])
+    top = [r.product_id for r in reports.top_products(sold, shop["products"]).collect()]
+    bottom = [r.product_id for r in reports.bottom_products(sold, shop["products"]).collect()]
     assert top == [1, 2, 3] and bottom == [3, 1, 2]
     assert as_dict(reports.best_sellers(shop["fact"]), "product_id", "cnt") == {1: 2, 2: 2, 3: 1, 99: 1}
 
