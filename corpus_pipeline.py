@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shoplake.llm import bpe, decontaminate, jaccard_join, quality_model, quality_rules
 from shoplake.session import work_dir
 
+# Looser than the join's defaults: of two texts this alike, a corpus needs only one.
+NEAR_COPIES = jaccard_join.JoinRules(shingle=5, percent=80)
+
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the line-frequency rules keep, without their host's boilerplate lines."""
@@ -27,7 +30,7 @@ def keep_by_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest id."""
-    classes = jaccard_join.similarity_classes(docs)
+    classes = jaccard_join.similarity_classes(docs, NEAR_COPIES)
     return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
