@@ -1,10 +1,14 @@
 """Quality rules from line frequencies across documents: drop host boilerplate and the documents it hollows out.
 
 One scan turns every text into a short profile: its counts, a signature, and a hash and word count for each
-line. A line is boilerplate on a host when it occurs in more than ``max_share`` of the host's documents (and in
-more than ``min_docs``). Copies of one document, exact or edited, count once, because documents are told apart
-by their signature, the smallest hash of their five-word windows; without it, every much-copied text would look
-like boilerplate. Documents left with too few words once boilerplate is gone are rejected.
+line. A line is suspect on a host when it occurs in more than a given share of the host's documents (and in more
+than ``min_docs``). Copies of one
+document, exact or edited, count once in both numbers, because documents are told apart by their signature, the
+smallest hash of their five-word windows; without it, every much-copied text would look like boilerplate. Some edits
+change the signature, so a large family of edited copies can still make its own lines suspect. Unlike boilerplate,
+these stand in documents that hold little else. A suspect line is therefore removed only if enough of its documents
+consist mostly of other text, or if it is beyond ``max_share`` even with every copy counted in the host's size.
+Documents left with too few words once boilerplate is gone are rejected.
 
 Everything is a DataFrame expression. Counts are combined in each task before they are shuffled, so a line that
 a third of all documents share costs one row per task.
@@ -30,6 +34,7 @@ class LineRules:
 
     max_share: float = 0.1
     min_docs: int = 10
+    min_other_text: float = 0.25
     min_words: int = 10
     min_words_left: float = 0.3
     max_repeat_percent: int = 20
@@ -83,24 +88,41 @@ def profiles(docs: DataFrame) -> DataFrame:
             (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"))).alias("lines"))
 
 
-def boilerplate(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
-    """(host, line): hashes of the lines above the limits of their host."""
-    seen = profiled.select("host", "signature", F.explode(F.transform("lines", lambda x: x["line"])).alias("line"))
-    lines = seen.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_docs"))
-    hosts = profiled.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("n_host"))
+def suspects(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
+    """(_host, _line, n_docs, sure): lines above the limits of their host; ``sure`` if copies can't be the reason."""
+    seen = profiled.select("host", "signature", F.inline("lines")).distinct()
+    lines = seen.groupBy("host", "line", "words").agg(F.count(F.lit(1)).alias("n_docs"))
+    hosts = (profiled.groupBy("host", "signature").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("n_host"), F.sum("n").alias("n_rows")))
     return (lines.where(F.col("n_docs") > rules.min_docs)
             .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-            .where(F.col("n_docs") > F.col("n_host") * rules.max_share).select("host", "line"))
+            .where(F.col("n_docs") > F.col("n_host") * rules.max_share)
+            .select("_host", F.col("line").alias("_line"), "n_docs",
+                    (F.col("n_docs") > F.col("n_rows") * rules.max_share).alias("sure")))
+
+
+def removable_lines(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
+    """(row_key, line, words): each occurrence of boilerplate in a document, repeated rows once."""
+    lines = profiled.dropDuplicates(["row_key"]).select("row_key", "host", "signature", "n_words", F.inline("lines"))
+    found = (lines.join(suspects(profiled, rules), (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
+             .drop("_line", "_host").checkpoint())
+    # Documents that are mostly other text vouch for their suspect lines.
+    mixed = (found.groupBy("row_key", "host", "signature", "n_words")
+             .agg(F.sum("words").alias("suspect"), F.collect_set(F.struct("line", "n_docs", "sure")).alias("lines"))
+             .select("host", "signature", (F.col("suspect") * 2 <= F.col("n_words")).alias("mixed"), F.inline("lines")))
+    sure = (mixed.where("mixed or sure").groupBy("host", "line", "n_docs", "sure", "signature").agg(F.max("mixed").alias("mixed"))
+            .groupBy(F.col("host").alias("_host"), F.col("line").alias("_line"), "n_docs", "sure")
+            .agg(F.count_if("mixed").alias("n_mixed"))
+            .where(F.col("sure") | (F.col("n_mixed") >= F.col("n_docs") * rules.min_other_text)).select("_host", "_line"))
+    return (found.join(sure, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
+            .select("row_key", "line", "words"))
 
 
 def verdicts(docs: DataFrame, rules: LineRules = RULES) -> DataFrame:
     """Per document: its counts, ``removed_lines`` (line hashes), ``n_words_left``, ``base_failed`` and ``kept``."""
     checkpoint_root(docs.sparkSession)
     profiled = profiles(docs).checkpoint()
-    common = boilerplate(profiled, rules).withColumnRenamed("host", "_host").withColumnRenamed("line", "_line")
-    lines = profiled.dropDuplicates(["row_key"]).select("row_key", "host", F.inline("lines"))
-    lost = (lines.join(common, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
-            .groupBy(F.col("row_key").alias("_key"))
+    lost = (removable_lines(profiled, rules).groupBy(F.col("row_key").alias("_key"))
             .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed_lines")))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     failed = (F.col("n_words") < rules.min_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent)

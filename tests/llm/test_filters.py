@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 from corpus import CLASHING, ODD, documents, prose
+from pyspark.sql import functions as F
 from shoplake.llm import decontaminate, jaccard_join, quality_rules
 from shoplake.llm.columns import LOWER, UPPER
 
@@ -52,6 +53,30 @@ def test_rules_count_as_brute_force_and_drop_boilerplate(spark):
     assert left[12] == prose(103, 30) and left[60] == texts[60]
 
 
+def _on_one_host(spark, texts):
+    return documents(spark, texts).withColumn("source", F.lit("a"))
+
+
+def test_copies_do_not_shield_a_host_from_the_rules(spark):
+    footer = "Imprint and contact"
+    pages = [*(f"{prose(300 + i, 20)}\n{footer}" for i in range(30)), f"{prose(7, 10)}\n" + f"{footer}\n" * 12]
+    kept = {r.doc_id for r in quality_rules.filter_documents(_on_one_host(spark, pages + [prose(50, 40)] * 400)).collect()}
+    assert kept == set(range(30)) | set(range(31, 431))
+
+
+def test_edited_copies_keep_their_lines(spark):
+    lines = [prose(500 + i, 10) for i in range(15)]
+    family = []
+    for i in range(300):
+        words = [line.split() for line in lines]
+        for k in range(3):
+            words[(i * 7 + k * 4) % 15][(i + k) % 10] = f"new{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}{'abc'[i // 100]}"
+        family.append("\n".join(map(" ".join, words)))
+    texts = family + [prose(600 + i, 30) for i in range(100)]
+    left = {r.doc_id: r.text for r in quality_rules.filter_documents(_on_one_host(spark, texts)).collect()}
+    assert left == dict(enumerate(texts))
+
+
 def _family(base: list[str], edits: int, seed: int) -> str:
     words = list(base)
     for k in range(edits):
