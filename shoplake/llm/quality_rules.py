@@ -2,7 +2,7 @@
 
 One scan turns every text into a short profile: its counts, a signature, and a hash and word count for each
 line. A line is suspect on a host when it occurs in more than a given share of the host's documents (and in more
-than ``min_docs``). Copies of one
+than ``min_docs``); lines of several words hardly recur by chance, so for them a small share will do. Copies of one
 document, exact or edited, count once in both numbers, because documents are told apart by their signature, the
 smallest hash of their five-word windows; without it, every much-copied text would look like boilerplate. Some edits
 change the signature, so a large family of edited copies can still make its own lines suspect. Unlike boilerplate,
@@ -33,6 +33,8 @@ class LineRules:
     """Limits of the rules; shares are of a document's words or of a host's documents."""
 
     max_share: float = 0.1
+    max_long_share: float = 0.01
+    long_line_words: int = 8
     min_docs: int = 10
     min_other_text: float = 0.25
     min_words: int = 10
@@ -94,9 +96,10 @@ def suspects(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
     lines = seen.groupBy("host", "line", "words").agg(F.count(F.lit(1)).alias("n_docs"))
     hosts = (profiled.groupBy("host", "signature").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("n_host"), F.sum("n").alias("n_rows")))
+    share = F.when(F.col("words") >= rules.long_line_words, rules.max_long_share).otherwise(rules.max_share)
     return (lines.where(F.col("n_docs") > rules.min_docs)
             .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-            .where(F.col("n_docs") > F.col("n_host") * rules.max_share)
+            .where(F.col("n_docs") > F.col("n_host") * share)
             .select("_host", F.col("line").alias("_line"), "n_docs",
                     (F.col("n_docs") > F.col("n_rows") * rules.max_share).alias("sure")))
 

@@ -64,6 +64,13 @@ def test_copies_do_not_shield_a_host_from_the_rules(spark):
     assert kept == set(range(30)) | set(range(31, 431))
 
 
+def test_long_lines_need_a_smaller_share_than_short_ones(spark):
+    long, short = "Sign up for our letter and never miss a story", "Read more"
+    texts = [prose(400 + i, 60) + (f"\n{long}\n{short}" if i < 24 else "") for i in range(300)]
+    left = {r.doc_id: r.text for r in quality_rules.filter_documents(_on_one_host(spark, texts)).collect()}
+    assert left == {i: t.replace(f"\n{long}", "") for i, t in enumerate(texts)}
+
+
 def test_edited_copies_keep_their_lines(spark):
     lines = [prose(500 + i, 10) for i in range(15)]
     family = []
