@@ -19,10 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""",
-                    re.IGNORECASE)
-NUMBER = re.compile(r"""\b(start|colspan|value)\s*=\s*["']?(\d{1,4})""", re.IGNORECASE)
-ALT = re.compile(r"""\btype\s*=\s*["']?hidden""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
+MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -144,8 +143,24 @@ def aligned(rows: list[list[str]]) -> list[str]:
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
 
 
-def _number(attributes: str, name: str, default: int) -> int:
-    return next((int(m[2]) for m in NUMBER.finditer(attributes) if m[1].lower() == name), default)
+def attributes_of(written: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated attribute the first one counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hidden(written: str) -> bool:
+    if not MAY_HIDE.search(written):  # spares most elements the split
+        return False
+    attributes = attributes_of(written)
+    return "hidden" in attributes or bool(UNSEEN_STYLE.search(attributes.get("style", "")))
+
+
+def _number(written: str, name: str, default: int) -> int:
+    found = re.match(r"\s*(\d{1,4})", attributes_of(written).get(name, "")) if written else None
+    return int(found[1]) if found else default
 
 
 def render(root: Element) -> str:
@@ -162,7 +177,7 @@ def render(root: Element) -> str:
             continue
         tag = node.tag
         if entering:
-            if tag in UNSEEN or node.attributes and HIDDEN.search(node.attributes) or tag == "input" and ALT.search(node.attributes):
+            if tag in UNSEEN or node.attributes and _hidden(node.attributes):
                 continue
             if tag == "br":
                 out.end_line()

@@ -75,3 +75,12 @@ def test_page_layout(spark):
     want = "One\n\nTwo & bold\nnext\n\n- a\n- b\n  3. x\n  4. y\n\nName       N\nlong name  1\n\nend"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<div>" * 5000 + "deep")], "page_id int, html string")
     assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [want, None, "", "deep"]
+
+
+def test_only_attributes_hide_elements():
+    seen = ('title="The hidden valley"', 'class="relative hidden md:block"', "data-style='display:none'", "alt='a style=\"display:none\"'",
+            "style='color:red' aria-hidden=true", "href=/hidden/x", 'data-x="1"style="display:block"')
+    gone = ("hidden", "HIDDEN=''", 'id="a"hidden', "class=a hidden/", 'style="color:red; Display : none !important"', "style=visibility:hidden")
+    assert [html_text.page_text(f"<p {a}>x</p>") for a in seen] == ["x"] * len(seen)
+    assert [html_text.page_text(f"<p {a}>x</p>") for a in gone] == [""] * len(gone)
+    assert html_text.page_text('<ol title="start=7" start="3"><li>x</ol>') == "3. x"
