@@ -156,18 +156,19 @@ class Segment:
 
     def __init__(self, rows: list, block_bits: int, first_bucket: int, end_bucket: int, tokens: int, words: int, means: np.ndarray):
         self.first, self.end, self.tokens, self.n_words, self.means = first_bucket, end_bucket, tokens, words, means
-        self.words = np.frombuffer(b"".join(r.words for r in rows), np.uint64)
-        self.counts = np.frombuffer(b"".join(r.word_counts for r in rows), np.int64)
-        self.filter = np.frombuffer(b"".join(r["filter"] for r in rows), np.uint8)
+        blocks, words, counts, filters, bits = zip(*sorted(rows)) if rows else [()] * 5
+        rows.clear()
+        self.words = np.frombuffer(b"".join(words), np.uint64)
+        self.counts = np.frombuffer(b"".join(counts), np.int64)
+        self.filter = np.frombuffer(b"".join(filters), np.uint8)
         self.low = np.uint64(64 - block_bits)
         shift = block_bits - BUCKET_BITS
         self.base = first_bucket << shift
         self.bits = np.zeros((end_bucket - first_bucket) << shift, np.int64)  # 0: a block without pairs
         self.starts = np.zeros_like(self.bits)
-        at = 0
-        for row in rows:
-            self.bits[row.block - self.base], self.starts[row.block - self.base] = row.filter_bits, at
-            at += len(row["filter"]) * 8
+        places = np.array(blocks, np.int64) - self.base
+        self.bits[places] = bits
+        self.starts[places] = np.cumsum([0, *map(len, filters)])[:-1] * 8
 
     def holds(self, words: np.ndarray) -> np.ndarray:
         bucket = (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
@@ -223,8 +224,8 @@ def segments(model: DataFrame, segment_bytes: int) -> Iterator[Segment]:
     for end in range(1, (1 << BUCKET_BITS) + 1):
         total += sizes.get(end - 1, 0)
         if end == 1 << BUCKET_BITS or total + sizes.get(end, 0) > segment_bytes:
-            rows = model.where((bucket >= first) & (bucket < end)).orderBy("block").collect()
-            yield Segment(rows, bits, first, end, tokens, words, means)
+            part = model.where((bucket >= first) & (bucket < end)).select("block", "words", "word_counts", "filter", "filter_bits")
+            yield Segment(list(map(tuple, part.toLocalIterator())), bits, first, end, tokens, words, means)
             first, total = end, 0
 
 
