@@ -20,11 +20,8 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # Any number of decimals, as long as they are zero.
 WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
-# A whole value that is one object of plain fields. JSON readers stop at the end of the first object and accept
-# single quotes, so they can't tell.
-_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_FIELD = rf"\s*{_TEXT}\s*:\s*(?:{_TEXT}|-?\d[\d.eE+-]*|true|false|null)\s*"
-JSON_OBJECT = rf"(?s)^\s*\{{(?:{_FIELD}(?:,{_FIELD})*+)?\s*\}}\s*$"
+# Strict JSON: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Numbers are sent with ten decimal places.
 WIRE_DECIMAL = "decimal(38,10)"
 
@@ -51,6 +48,18 @@ def encode_messages(df: DataFrame, spec: TableSpec, key: Column | None = None) -
                      encode_value(spec).alias("value"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object, whatever its fields hold, and nothing else.
+
+    JSON readers ignore what follows the first value, so the text is read as the only item of an array and as the only
+    field of an object. Anything after it would break one of the two.
+    """
+    item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,map<string,string>>", STRICT_JSON)
+    return F.coalesce((F.size(item) == 1) & F.get(item, F.lit(0)).isNotNull() & F.try_element_at(field, F.lit("v")).isNotNull(),
+                      F.lit(False))
+
+
 def whole_number(text: Column) -> Column:
     """A bigint from '12.0000000000' or '12'; NULL for anything that is not a whole number in range."""
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("decimal(38,0)").try_cast("long"))
@@ -81,7 +90,7 @@ def decode_messages(messages: DataFrame, spec: TableSpec, keep: tuple[str, ...]
     parsed = messages.select(*keep, "value", F.json_tuple(F.col("value"), *names).alias(*names))
     typed = [decode_field(F.col(f.name.upper()), f.dataType).alias(f.name) for f in spec.schema.fields]
     rows = parsed.select(*keep, "value", *typed)
-    return rows.withColumn("_ok", F.col(spec.key).isNotNull() & F.col("value").rlike(JSON_OBJECT))
+    return rows.withColumn("_ok", F.col(spec.key).isNotNull() & is_json_object(F.col("value")))
 
 
 def good_rows(decoded: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -57,7 +57,7 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     targets, queries = {}, []
     for name in names:
         base = t.target_fct_prod if name == "fct_prod" else None
-        ingest, targets[name] = table_ingest(spark, SPECS[name], f"{out}/{name}", base, program="replicate_tables")
+        ingest, targets[name] = table_ingest(SPECS[name], f"{out}/{name}", base, program="replicate_tables")
         stream = directory_topic_stream(spark, topic_path(topics, name))
         queries.append(ingest.run(stream, f"{out}/{name}/checkpoint", available_now=True))
     for query in queries:
@@ -82,6 +82,6 @@ def replicate_dimension(spark: SparkSession, source: DataFrame, target: DataFram
     topics = f"{out}/topics"
     changed = extract_changed(source, spec, target, inclusive=True)
     publish_with_audit(spark, encode_messages(changed, spec), topics, table, f"{out}/log", "replicate_dimension")
-    ingest, copy = table_ingest(spark, spec, f"{out}/{table}", target, program="replicate_dimension")
+    ingest, copy = table_ingest(spec, f"{out}/{table}", target, program="replicate_dimension")
     ingest.run(directory_topic_stream(spark, topic_path(topics, table)), f"{out}/checkpoint").awaitTermination()
     return copy.read(spark)

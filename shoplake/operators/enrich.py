@@ -48,11 +48,11 @@ def wide_dimensions(products: DataFrame, category: DataFrame, event_types: DataF
     return types, attrs
 
 
-def attach_wide(fact: DataFrame, types: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Inner-join events to prepared wide-fact dimensions."""
+def attach_wide(fact: DataFrame, types: DataFrame, attrs: DataFrame, *more: str) -> DataFrame:
+    """Inner-join events to prepared wide-fact dimensions; ``more`` names further event columns to keep."""
     return (fact.join(types, "event_id", "inner")
             .join(attrs, "product_id", "inner")
-            .select(*WIDE_COLUMNS))
+            .select(*WIDE_COLUMNS, *more))
 
 
 def wide_fact(fact: DataFrame, products: DataFrame, category: DataFrame, event_types: DataFrame) -> DataFrame:

@@ -1,25 +1,19 @@
-"""The file lake: CSV folders with headers, ORC tables, and tables kept as one folder per loaded batch.
+"""The file lake: CSV folders with headers, ORC tables, tables kept as one folder per load, and keyed tables.
 
-A ``BatchTable`` stores every load under ``<path>/batch_id=<n>/``. Writing batch ``n`` again replaces only
-that folder, so a replayed micro-batch or round lands exactly once, and readers see the union of all
-folders (plus an optional base table the loads extend).
+A ``BatchTable`` stores every load under ``<path>/batch_id=<n>/``. Writing batch ``n`` again replaces only that
+folder, so a replayed round lands exactly once, and readers see the union of all folders (plus an optional base
+table the loads extend).
 
-A keyed ``BatchTable`` (``key`` and ``order`` given) may hold a later correction of a key loaded by an
-earlier batch: readers see, per key, the loaded copy that sorts first by ``order`` and then by the other
-columns. Base rows are never corrected.
+A ``KeyedTable`` is an ordinary partitioned folder of files that holds each key once, so any reader can scan it.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.operators.incremental import dedup_earliest
-
 # CSV options that keep text exactly: quotes and escapes for commas and quotes, blanks not trimmed.
 CSV_WRITE = {"header": "true", "quoteAll": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -59,14 +53,11 @@ def insert_select(df: DataFrame, name: str) -> None:
 class BatchTable:
     """A table kept as one folder per batch in Parquet (``fmt="parquet"``) or headered CSV (``"csv"``)."""
 
-    def __init__(self, path: str, schema: T.StructType, fmt: str = "parquet", base: DataFrame | None = None,
-                 key: str | None = None, order: str | None = None):
+    def __init__(self, path: str, schema: T.StructType, fmt: str = "parquet", base: DataFrame | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
         self.fmt = fmt
         self.base = base
-        self.key = key
-        self.order = order
 
     @property
     def columns(self) -> list[str]:
@@ -106,89 +97,108 @@ class BatchTable:
         except AnalysisException:
             return None
 
-    def loaded(self, spark: SparkSession, before: int | None = None, lo=None, hi=None) -> DataFrame | None:
-        """Rows of the loaded batches (below ``before`` when given, keys in [lo, hi] when given), one copy per
-        key for a keyed table."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The base rows plus every loaded batch (only batches below ``before`` when given)."""
         loads = self.loads(spark)
-        if loads is None:
+        if loads is not None and before is not None:
+            loads = loads.where(F.col("batch_id") < before)
+        return extended(spark, self.schema, self.base, loads)
+
+
+def extended(spark: SparkSession, schema: T.StructType, base: DataFrame | None, loaded: DataFrame | None) -> DataFrame:
+    """The rows of ``base`` and ``loaded``, either of which may be missing."""
+    names = [f.name for f in schema.fields]
+    parts = [part.select(*names) for part in (base, loaded) if part is not None]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+class LatestBatch:
+    """The rows of one batch, kept until the next batch's rows replace them."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(self.path)
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The batch's rows if it was written to its end; an empty batch leaves nothing to read."""
+        try:
+            spark.read.text(f"{self.path}/_SUCCESS")
+            return spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+        except AnalysisException:
             return None
-        if before is not None:
-            loads = loads.where(F.col("batch_id") < F.lit(before))
-        if lo is not None and self.key:
-            loads = loads.where(F.col(self.key).between(F.lit(lo), F.lit(hi)))
-        rows = loads.select(*self.columns)
-        if self.key:
-            rows = dedup_earliest(rows, self.key, self.order, self.columns)
-        return rows
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The base rows plus every loaded batch (only batches below ``before`` when given)."""
-        loaded = self.loaded(spark, before)
-        parts = [] if self.base is None else [self.base.select(*self.columns)]
-        if loaded is not None:
-            parts.append(loaded)
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-class BlockedBatchTable(BatchTable):
-    """A keyed Parquet ``BatchTable`` registered in the session catalog, partitioned by (batch_id, block)
-    with block = key div ``block_size``.
-
-    The files stay one folder per batch (``batch_id=<n>/block=<b>``), so a replayed batch still replaces
-    exactly its own folder. Reads restricted to a key range filter on ``block`` and are pruned by the
-    catalog: a long-running load lists only the blocks a new batch can collide with instead of every batch
-    folder it ever wrote. A catalog that does not know the table yet (a new session with the in-memory
-    catalog) registers its folders once.
+
+class KeyedTable:
+    """A table that holds each key once, partitioned by ranges of keys, in Parquet or headered CSV files.
+
+    Loads append rows with new keys. A load may also correct rows of earlier loads: the few partitions that hold them are
+    then written anew, first to the side and then over the old files, so that a load which fails on the way can be
+    repeated. Loading the same rows again changes nothing. Rows of ``base``, a table that the loads extend, never change.
+
+    Keys should come from a sequence, as the shop's do: ``block`` keys share a partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: str,
-                 base: DataFrame | None = None, block_size: int = 1_000_000, name: str | None = None):
-        super().__init__(path, schema, "parquet", base, key, order)
-        self.block_size = block_size
-        self.name = name or "batches_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
-        if not spark.catalog.tableExists(self.name):
-            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-            spark.sql(f"CREATE TABLE {self.name} ({ddl}, batch_id BIGINT, block BIGINT) "
-                      f"USING parquet PARTITIONED BY (batch_id, block) LOCATION '{self.path}'")
-            self._recover(spark)
-
-    def _recover(self, spark: SparkSession) -> None:
-        """Register the folders an earlier session wrote (none when the folder does not exist yet)."""
+    def __init__(self, path: str, schema: T.StructType, key: str, fmt: str = "parquet", base: DataFrame | None = None,
+                 block: int = 10_000_000):
+        self.path, self.schema, self.key, self.fmt, self.base, self.block = path.rstrip("/"), schema, key, fmt, base, block
+        self.columns = [f.name for f in schema.fields]
+        self.stored = T.StructType([*schema.fields, T.StructField("key_block", T.LongType())])
+        self.rewrites = LatestBatch(f"{self.path}_rewrites", self.stored)
+
+    def _blocked(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.columns, F.floor(F.col(self.key) / self.block).cast("long").alias("key_block"))
+
+    def _rows(self, spark: SparkSession) -> DataFrame | None:
         try:
-            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        except Exception as exc:
-            if "FileNotFoundException" not in str(exc):
-                raise
+            reader = spark.read.schema(self.stored)
+            return reader.options(**CSV_READ).csv(self.path) if self.fmt == "csv" else reader.parquet(self.path)
+        except AnalysisException:
+            return None
 
-    def block(self, col) -> "F.Column":
-        return F.floor(col / F.lit(self.block_size)).cast("long")
+    def _save(self, df: DataFrame, mode: str) -> None:
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("key_block")
+        writer.options(**CSV_WRITE).csv(self.path) if self.fmt == "csv" else writer.parquet(self.path)
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's folder and register the blocks it holds."""
-        spark = df.sparkSession
-        obs = Observation(f"{self.name}-{batch_id}")
-        out = df.select(*self.columns).withColumn("block", self.block(F.col(self.key)))
-        out = out.observe(obs, F.collect_set("block").alias("blocks"))
-        out.write.mode("overwrite").partitionBy("block").parquet(f"{self.path}/batch_id={batch_id}")
-        blocks = sorted(obs.get["blocks"] or [])
-        if blocks:
-            specs = " ".join(f"PARTITION (batch_id={batch_id}, block={b})" for b in blocks)
-            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
-        spark.sql(f"REFRESH TABLE {self.name}")
+    def loaded(self, spark: SparkSession, low=None, high=None) -> DataFrame | None:
+        """Loaded rows (with keys from ``low`` to ``high`` when given), or None before the first load."""
+        rows = self._rows(spark)
+        if rows is not None and low is not None:
+            rows = rows.where(F.col("key_block").between(low // self.block, high // self.block) & F.col(self.key).between(low, high))
+        return None if rows is None else rows.select(*self.columns)
 
-    def loads(self, spark: SparkSession) -> DataFrame | None:
-        return spark.table(self.name).drop("block")
-
-    def loaded(self, spark: SparkSession, before: int | None = None, lo=None, hi=None) -> DataFrame | None:
-        rows = spark.table(self.name)
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < F.lit(before))
-        if lo is not None:
-            rows = rows.where(F.col("block").between(self.block(F.lit(lo)), self.block(F.lit(hi)))
-                              & F.col(self.key).between(F.lit(lo), F.lit(hi)))
-        return dedup_earliest(rows.select(*self.columns), self.key, self.order, self.columns)
+    def fixed_keys(self, spark: SparkSession, low, high) -> DataFrame | None:
+        """Keys from ``low`` to ``high`` whose rows no load may change."""
+        return None if self.base is None else self.base.select(self.key).where(F.col(self.key).between(low, high))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The base rows plus the loaded ones."""
+        return extended(spark, self.schema, self.base, self.loaded(spark))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Add the rows of ``df``, one per key, in place of loaded rows with the same keys."""
+        spark, new, stored = df.sparkSession, self._blocked(df), self._rows(df.sparkSession)
+        if stored is None:
+            self._save(new, "append")
+            return
+        rewritten = self.rewrites.read(spark, batch_id)
+        blocks = [row[0] for row in new.select("key_block").distinct().collect()]
+        if rewritten is None:
+            near = stored.where(F.col("key_block").isin(blocks))
+            rest = [c for c in self.columns if c != self.key]
+            changed = (near.select(self.key, F.struct(*rest).alias("_old")).join(new, self.key)
+                       .where(~F.col("_old").eqNullSafe(F.struct(*rest))).select("key_block").distinct())
+            if stale := [row[0] for row in changed.collect()]:
+                inside = F.col("key_block").isin(stale)
+                kept = near.where(inside).join(new.select(self.key), self.key, "left_anti").select(*new.columns)
+                self.rewrites.write(kept.unionByName(new.where(inside)), batch_id)
+                rewritten = self.rewrites.read(spark, batch_id)
+        if rewritten is not None:
+            self._save(rewritten, "overwrite")
+            stored = self._rows(spark)
+        present = stored.where(F.col("key_block").isin(blocks)).select(self.key)
+        self._save(new.join(present, self.key, "left_anti").select(*new.columns), "append")

@@ -1,6 +1,6 @@
 """Reports kept current by a stream: per-batch callbacks that fold newly loaded fact rows into a stored state.
 
-Each callback aggregates only the micro-batch's new rows and merges them into the state written by the
+Each callback aggregates only the micro-batch's changes (new rows, less the rows they correct) and merges them into the state written by the
 previous batch (see ``plans.materialized``), so a day or category is touched only when new rows reach it, and
 a replayed batch rewrites the same state instead of counting twice. Dimensions are size-checked and
 prepared once per stream, not once per batch.
@@ -40,9 +40,9 @@ def daily_sales_folder(products: DataFrame, report: MV.StoredReport):
     """A per-batch callback folding newly loaded fact rows into the stored daily purchase report."""
     prices = sized_broadcast(products.select("product_id", "price"))
 
-    def fold(spark: SparkSession, new_rows: DataFrame, batch_id: int) -> None:
-        purchases = new_rows.where(F.col("event_id") == PURCHASE).join(prices, "product_id", "inner")
-        report.apply(spark, MV.summarize(purchases, PURCHASE_DAYS, [MV.day_key()]), batch_id)
+    def fold(spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        purchases = changes.where(F.col("event_id") == PURCHASE).join(prices, "product_id", "inner")
+        report.apply(spark, MV.summarize(purchases, PURCHASE_DAYS, [MV.day_key()], F.col("sign")), batch_id)
     return fold
 
 
@@ -58,8 +58,8 @@ def category_sales_folder(products: DataFrame, category: DataFrame, event_types:
     """A per-batch callback folding newly loaded fact rows into the stored category report."""
     types, attrs = enrich.wide_dimensions(products, category, event_types)
 
-    def fold(spark: SparkSession, new_rows: DataFrame, batch_id: int) -> None:
-        wide = enrich.attach_wide(new_rows, types, attrs)
+    def fold(spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        wide = enrich.attach_wide(changes, types, attrs, "sign")
         purchases = wide.where(F.col("event_type") == "purchase")
-        report.apply(spark, MV.summarize(purchases, CATEGORY_PURCHASES, [F.col("category_code")]), batch_id)
+        report.apply(spark, MV.summarize(purchases, CATEGORY_PURCHASES, [F.col("category_code")], F.col("sign")), batch_id)
     return fold

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import decimal
 import json
+import shutil
 
 import pandas as pd
+import pytest
 
 from comparison import assert_same, duck, rows_of
 from shoplake.jobs import ingest as I
 from shoplake.operators import enrich, reports
+from shoplake.plans import materialized as MV
 from shoplake.schemas import SPECS
+from shoplake.sources.lake import KeyedTable
 from shoplake.sources.tables import ShopTables
+from shoplake.streaming.reports import PURCHASE_DAYS, daily_sales_folder
 from test_messages import py_time, py_whole, topic_frame
 
 
@@ -149,7 +154,7 @@ def test_processing_time_trigger_and_resume(spark, odd, scratch):
     t = ShopTables(spark, odd)
 
     def start():
-        ingest, target = table_ingest(spark, SPECS["fct_prod"], out, t.target_fct_prod)
+        ingest, target = table_ingest(SPECS["fct_prod"], out, t.target_fct_prod)
         stream = I.directory_topic_stream(spark, folder, max_files_per_trigger=1)
         return ingest.run(stream, f"{out}/checkpoint", available_now=False, interval="1 second"), target
 
@@ -166,21 +171,55 @@ def test_processing_time_trigger_and_resume(spark, odd, scratch):
     assert rows_of(target.read(spark)) == rows_of(I.fact_stream_ingest(spark, odd))
 
 
-def test_keyed_target_reads_prune_by_key_block(spark, scratch):
-    from shoplake.sources.lake import BlockedBatchTable
+def events(spark, low: int, high: int, event: int = 1):
+    return spark.range(low, high).selectExpr("id", f"{event}L AS event_id", "CAST(NULL AS TIMESTAMP_NTZ) AS event_time",
+                                             "id % 7 AS product_id", "id % 5 AS customer_id")
+
+
+def test_keyed_table_holds_each_key_once_for_any_reader(spark, scratch):
+    for fmt in ("parquet", "csv"):
+        table = KeyedTable(f"{scratch}/{fmt}", SPECS["fct_prod"].schema, "id", fmt, block=100)
+        table.write(events(spark, 0, 500), 0)
+        table.write(events(spark, 480, 600, event=2), 1)  # corrects 20 rows, adds 100
+        table.write(events(spark, 480, 600, event=2), 1)
+        reader = spark.read.schema(table.stored)
+        plain = reader.option("header", True).csv(table.path) if fmt == "csv" else reader.parquet(table.path)
+        want = rows_of(events(spark, 0, 480).unionAll(events(spark, 480, 600, event=2)))
+        assert rows_of(plain.drop("key_block")) == rows_of(table.read(spark)) == want
+        near = table.loaded(spark, 420, 510)
+        assert near.count() == 91
+        assert "key_block" in near._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_keyed_table_repeats_a_load_that_failed_while_correcting(spark, scratch):
+    class Broken(KeyedTable):
+        def _save(self, df, mode):
+            if mode == "overwrite":  # the files to correct are gone, and nothing took their place
+                shutil.rmtree(f"{self.path}/key_block=4")
+                raise OSError("no space left")
+            super()._save(df, mode)
+
+    args = f"{scratch}/t", SPECS["fct_prod"].schema, "id", "parquet", None, 100
+    KeyedTable(*args).write(events(spark, 0, 500), 0)
+    with pytest.raises(OSError):
+        Broken(*args).write(events(spark, 480, 600, event=2), 1)
+    KeyedTable(*args).write(events(spark, 480, 600, event=2), 1)
+    assert rows_of(KeyedTable(*args).read(spark)) == rows_of(events(spark, 0, 480).unionAll(events(spark, 480, 600, event=2)))
+
+
+def test_live_report_replaces_corrected_rows(spark, odd, scratch):
+    """An earlier copy that arrives in a later batch takes the place of the one already counted."""
+    t = ShopTables(spark, odd)
+    product = t.dim_products.where("price > 0").first().product_id
+    def message(time):
+        return json.dumps({"ID": "7", "EVENT_ID": "3", "EVENT_TIME": time, "PRODUCT_ID": str(product), "CUSTOMER_ID": None})
 
-    spec = SPECS["fct_prod"]
-    table = BlockedBatchTable(spark, f"{scratch}/t", spec.schema, "id", "event_time", block_size=100)
-    rows = spark.range(1, 1001).selectExpr("id", "1L AS event_id", "CAST(NULL AS TIMESTAMP_NTZ) AS event_time",
-                                          "id % 7 AS product_id", "id % 5 AS customer_id")
-    table.write(rows.where("id <= 500"), 0)
-    table.write(rows.where("id > 500"), 1)
-    hits = table.loaded(spark, before=2, lo=420, hi=610)
-    assert sorted(r.id for r in hits.collect()) == list(range(420, 611))
-    plan = hits._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "block" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    again = BlockedBatchTable(spark, f"{scratch}/t", spec.schema, "id", "event_time", block_size=100)
-    assert again.read(spark).count() == 1000
+    report = MV.StoredReport(f"{scratch}/report", PURCHASE_DAYS)
+    ingest, _ = I.table_ingest(SPECS["fct_prod"], f"{scratch}/out", reports=[daily_sales_folder(t.dim_products, report)])
+    for batch, time in enumerate(["2020-02-02 10:00:00", "2020-02-01 10:00:00"]):
+        row = [("fct_prod", 0, batch, "fct_prod", message(time), None)]
+        ingest.process(spark.createDataFrame(row, t.shop_topic.schema), batch)
+    assert [(r.day, r.row_count) for r in report.current(spark).collect()] == [("2020-02-01", 1)]
 
 
 def test_catch_up_lake_matches_loaded_rows(spark, sf01, scratch):
@@ -204,7 +243,7 @@ def test_audit_counts_dropped_resent_products(spark, odd, scratch):
     from shoplake import audit
     from shoplake.jobs.ingest import table_ingest
 
-    ingest, target = table_ingest(spark, SPECS["dim_products"], f"{scratch}/p")
+    ingest, target = table_ingest(SPECS["dim_products"], f"{scratch}/p")
     ingest.process(ShopTables(spark, odd).shop_topic, 0)
     rows = audit.read_log(spark, f"{scratch}/p/log").collect()
     assert len(rows) == 1 and rows[0].level_log == "INFO"

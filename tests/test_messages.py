@@ -145,9 +145,10 @@ def test_reconcile_matches_sql(spark, odd):
 
 def test_only_whole_json_objects_with_whole_keys_are_good(spark):
     # Made-up messages, some broken on purpose.
-    values = ['{"ID":"12.0"}', '{"ID":12, "X":"a \\" b}"}', '{"ID":"12.0"} trailing', "{'ID':'12.0'}",
-              '{"ID":"12.00000000001"}', '{"ID":"12.5"}', '[{"ID":"1"}]', '{"ID":"1"}{"ID":"2"}', None]
+    values = ['{"ID":"12.0"}', '{"ID":12, "X":"a \\" b}"}', '{"ID":"2.0","META":{"a":[1,{"b":"}"}]}}', ' {"X":1,"ID":3,"X":2} ', '{"ID":"12.0"} trailing', "{'ID':'12.0'}",
+              '{"ID":"12.00000000001"}', '{"ID":"12.5"}', '[{"ID":"1"}]', '{"ID":1}] x', '{"ID":1}} x', '{"ID":1},{"ID":2}', '{"ID":1},"v":{}',
+              '{"ID":1,}', '{"ID":NaN}', '1', 'null', '', '{"ID":"1"}{"ID":"2"}', None]
     from shoplake.functions.messages import decode_messages
     from shoplake.schemas import SPECS
     rows = decode_messages(spark.createDataFrame([(v,) for v in values], "value string"), SPECS["fct_prod"]).collect()
-    assert {r["value"] for r in rows if r["_ok"]} == set(values[:2])
+    assert {r["value"] for r in rows if r["_ok"]} == set(values[:4])
