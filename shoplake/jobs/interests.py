@@ -20,6 +20,11 @@ def category_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return interests.category_funnel(t.fct_prod, t.dim_products, t.category)
 
 
+def also_bought(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each product, the products most often bought by the same customers."""
+    return interests.also_bought(ShopTables(spark, data_dir).fct_prod, k)
+
+
 # --- the same results in SQL, run on DuckDB by the tests ------------------------------------------------------
 
 ABANDONED_CARTS_SQL = """
@@ -47,3 +52,12 @@ LEFT JOIN dim_products p ON v.product_id = p.product_id
 LEFT JOIN category k ON p.category_id = k.category_id
 GROUP BY ALL
 """
+
+ALSO_BOUGHT_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM fct_prod
+           WHERE event_id = 3 AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS buyers
+          FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY buyers DESC, other_product_id) AS place FROM pairs)
+SELECT product_id, place, other_product_id, buyers FROM ranked WHERE place <= 5
+"""

@@ -10,9 +10,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import audit
+from shoplake.jobs.reports import WIDE_FACT_SQL
 from shoplake.operators import enrich, keys
 from shoplake.operators.incremental import filter_period
 from shoplake.operators import maintenance as MT
@@ -68,15 +70,28 @@ def bucket_fact_by_hash(spark: SparkSession, data_dir: str, n: int = 12) -> Data
     return table.select(*FACT_COLUMNS)
 
 
-def cluster_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide fact laid out sorted on event type, category code and brand, read back."""
+WIDE_FILTERS = ["event_type", "category_code", "brand"]
+
+
+def cluster_wide_fact(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
+    """The wide fact in at least ``files`` files, clustered on event type, category code and brand, read back."""
     t = ShopTables(spark, data_dir)
     out = work_dir(spark, "clustered_wide_fact")
     wide = enrich.wide_fact(t.fct_prod, t.dim_products, t.category, t.dim_event_type)
-    MT.cluster_table(wide, ["event_type", "category_code", "brand"], f"{out}/wide")
+    files = max(files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    MT.cluster_table(wide, WIDE_FILTERS, f"{out}/wide", files)
     return spark.read.schema(wide.schema).parquet(f"{out}/wide")
 
 
+def wide_fact_indexed_reads(spark: SparkSession, data_dir: str, event_type: str = "remove", category_code: str = "books",
+                            brand: str = "Arkon") -> DataFrame:
+    """Events of the stored wide fact found by event type, by category and by brand, each read skipping most files."""
+    wide = cluster_wide_fact(spark, data_dir)
+    reads = [wide.where(F.col(c) == value).select(F.lit(c).alias("read_by"), "*")
+             for c, value in zip(WIDE_FILTERS, (event_type, category_code, brand))]
+    return reads[0].unionByName(reads[1]).unionByName(reads[2])
+
+
 def table_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, first and last event time and their midpoint of the source fact."""
     return MT.table_extent(ShopTables(spark, data_dir).fct_prod)
@@ -257,3 +272,10 @@ SELECT CAST(coalesce(sum(r.price), 0) AS DECIMAL(28,2)) AS total,
             AS DECIMAL(28,2)) AS remaining
 FROM r, c
 """
+
+WIDE_FACT_INDEXED_READS_SQL = f"""
+WITH w AS ({WIDE_FACT_SQL})
+SELECT 'event_type' AS read_by, * FROM w WHERE event_type = 'remove'
+UNION ALL SELECT 'category_code', * FROM w WHERE category_code = 'books'
+UNION ALL SELECT 'brand', * FROM w WHERE brand = 'Arkon'
+"""

@@ -22,7 +22,7 @@ from shoplake.schemas import PURCHASE, SPECS
 from shoplake.session import work_dir
 from shoplake.sources.tables import ShopTables
 from shoplake.sources.topics import topic_messages
-from shoplake.streaming.reports import PURCHASE_DAYS, render_daily_sales
+from shoplake.streaming.reports import PURCHASE_DAYS, daily_purchase_state, render_daily_sales
 
 POSITION = ("topic_partition", "msg_offset")
 
@@ -138,6 +138,40 @@ def product_upsert_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SPECS["dim_products"].schema).parquet(f"{out}/dim_products")
 
 
+def fold_fact_changes(spark: SparkSession, report: MV.StoredReport, t: ShopTables, inserted: DataFrame, deleted: DataFrame,
+                      change_id: int) -> None:
+    """Fold inserted and deleted fact rows into the stored period and product reports."""
+    changes = inserted.withColumn("sign", F.lit(1)).unionByName(deleted.withColumn("sign", F.lit(-1)))
+    wide = enrich.attach_wide(changes, *enrich.wide_dimensions(t.dim_products, t.category, t.dim_event_type), "sign")
+    report.apply(spark, MV.item_summary(wide), change_id)
+
+
+def refresh_stored_reports(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2019, 7, 1)) -> DataFrame:
+    """Week, month, quarter, year, purchase and removal reports of the target fact, kept current when new source rows
+    come in and rows before ``cutoff`` go."""
+    t = ShopTables(spark, data_dir)
+    report = MV.StoredReport(f"{work_dir(spark, 'stored_reports')}/report", MV.ITEMS)
+    target = t.target_fct_prod
+    fold_fact_changes(spark, report, t, target, target.limit(0), 0)
+    inserted = t.fct_prod.join(target.select("id"), "id", "left_anti")
+    fold_fact_changes(spark, report, t, inserted, target.where(F.col("event_time") < F.lit(cutoff)), 1)
+    revenue = F.when(~F.col("report").isin(*MV.PRODUCT_EVENTS.values()), F.col("revenue"))
+    return report.current(spark).select("report", "item", "row_count", revenue.alias("revenue"))
+
+
+def refresh_sales_on_mixed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily sales report of the target after one change with new events, new products and new prices."""
+    t = ShopTables(spark, data_dir)
+    report = MV.StoredReport(f"{work_dir(spark, 'mixed_changes')}/report", PURCHASE_DAYS)
+    prices = sized_broadcast(t.target_dim_products.select("product_id", "price"))
+    report.store(daily_purchase_state(t.target_fct_prod, prices), 0)
+    arrived = t.fct_prod.join(t.target_fct_prod.select("id"), "id", "left_anti")
+    purchases = [df.where(F.col("event_id") == PURCHASE).select("event_time", "product_id") for df in (t.target_fct_prod, arrived)]
+    delta = MV.join_delta(*purchases, t.target_dim_products, t.dim_products)
+    report.apply(spark, MV.summarize(delta, PURCHASE_DAYS, [MV.day_key()], F.col("sign")), 1)
+    return render_daily_sales(report.current(spark))
+
+
 # --- the same results in SQL, run on DuckDB by the tests ------------------------------------------------------
 
 DAY_REVENUE_OVER = """
@@ -209,3 +243,29 @@ PURGE_THEN_REFRESH_SQL = DAY_REVENUE_OVER.format(fact="""(
          (SELECT min(event_time) + to_seconds((date_diff('second', min(event_time), max(event_time)) + 1) // 2)
                  AS cutoff FROM target_fct_prod) c
     WHERE t.event_time IS NULL OR t.event_time >= c.cutoff)""")
+
+REFRESH_STORED_REPORTS_SQL = """
+WITH fact AS (
+  SELECT * FROM target_fct_prod WHERE event_time IS NULL OR event_time >= TIMESTAMP '2019-07-01 00:00:00'
+  UNION ALL
+  SELECT * FROM fct_prod WHERE id NOT IN (SELECT id FROM target_fct_prod)),
+wide AS (
+  SELECT f.event_time, e.event_type, f.product_id, p.price FROM fact f JOIN dim_event_type e ON f.event_id = e.event_id
+  JOIN dim_products p ON f.product_id = p.product_id JOIN category c ON p.category_id = c.category_id),
+items AS (
+  SELECT 'week' AS report, strftime(event_time, '%Y') || '-' || lpad(CAST(weekofyear(event_time) AS VARCHAR), 2, '0') AS item, price FROM wide
+  UNION ALL SELECT 'month', strftime(event_time, '%Y-%m'), price FROM wide
+  UNION ALL SELECT 'quarter', strftime(event_time, '%Y') || '-' || CAST(quarter(event_time) AS VARCHAR), price FROM wide
+  UNION ALL SELECT 'year', strftime(event_time, '%Y'), price FROM wide)
+SELECT report, item, count(*) AS row_count, CAST(sum(price) AS DECIMAL(28,2)) AS revenue FROM items GROUP BY ALL
+UNION ALL
+SELECT CASE event_type WHEN 'purchase' THEN 'purchases' ELSE 'removals' END, CAST(product_id AS VARCHAR), count(*), NULL
+FROM wide WHERE event_type IN ('purchase', 'remove') GROUP BY ALL
+"""
+
+REFRESH_SALES_ON_MIXED_CHANGES_SQL = DAILY_SALES_SQL.replace("FROM fct_prod f", """FROM (
+  SELECT * FROM target_fct_prod
+  UNION ALL SELECT * FROM fct_prod WHERE id NOT IN (SELECT id FROM target_fct_prod)) f""").replace("JOIN dim_products p", """JOIN (
+  SELECT product_id, price FROM dim_products
+  UNION ALL SELECT product_id, price FROM target_dim_products
+  WHERE product_id NOT IN (SELECT product_id FROM dim_products)) p""")

@@ -6,9 +6,10 @@ shuffle, so a pair with very many events is one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import sized_broadcast
 from shoplake.schemas import CART, PURCHASE, REMOVE, VIEW
 
 PAIR = ["customer_id", "product_id"]
@@ -58,3 +59,25 @@ def category_funnel(fact: DataFrame, products: DataFrame, category: DataFrame) -
               .agg(*[F.sum(c).alias(c) for c in ("viewed", "carted", "purchased")]))
     return (stages.join(category.select("category_id", "category_code"), "category_id", "left")
             .select("category_id", "category_code", "viewed", "carted", "purchased"))
+
+
+def also_bought(fact: DataFrame, k: int = 5, slice_size: int = 1000) -> DataFrame:
+    """(product_id, place, other_product_id, buyers): the ``k`` products that share most buyers with each product.
+
+    A customer with P products makes P * (P - 1) / 2 pairs. Customers with more than ``slice_size`` products have them cut
+    into slices, each paired with all their products in a task of its own. Pairs are counted within each task before
+    they are shuffled.
+    """
+    bought = fact.where(F.col("event_id") == PURCHASE).select(*PAIR).dropna().distinct()
+    heavy = (bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / slice_size).cast("int").alias("slices"))
+             .where("slices > 1"))
+    cut = bought.join(sized_broadcast(heavy), "customer_id", "left").fillna(1, ["slices"])
+    one = cut.select("customer_id", F.col("product_id").alias("a"), F.pmod(F.xxhash64("product_id"), "slices").alias("slice"))
+    other = cut.select("customer_id", F.col("product_id").alias("b"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - F.lit(1).cast("long"))).alias("slice"))
+    pairs = one.join(other, ["customer_id", "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("buyers"))
+    both = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
+                                         F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id")))), "buyers")
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("buyers"), "other_product_id"))
+    return (both.withColumn("place", place).where(F.col("place") <= k)
+            .select("product_id", "place", "other_product_id", "buyers"))

@@ -172,18 +172,48 @@ def purged_revenue(purged: DataFrame, products: DataFrame, event: int = PURCHASE
             .agg(F.sum("price").cast("decimal(28,2)").alias("proceeds")))
 
 
-def bucket_by_hash(df: DataFrame, column: str, n: int, name: str, path: str) -> DataFrame:
-    """Store ``df`` in ``n`` hash buckets on ``column`` (all rows of a value, NULL included, in one bucket)."""
-    df.write.bucketBy(n, column).sortBy(column).option("path", path).mode("overwrite").saveAsTable(name)
+def bucket_by_hash(df: DataFrame, column: str, n: int, name: str, path: str, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Store ``df`` in ``n`` hash buckets on ``column`` (all rows of a value, NULL included, in one bucket).
+
+    Each bucket is written by one task, or by several if it holds more than ``rows_per_file`` rows, so there are few files
+    and a hot value is no single task's work.
+    """
+    bucket = F.pmod(F.hash(column), F.lit(n))
+    sizes = dict(df.groupBy(bucket.alias("bucket")).count().collect())
+    writers = [sizes.get(b, 0) // rows_per_file + 1 for b in range(n)]
+    writer = F.pmod(F.xxhash64(*df.columns), F.get(F.array(*[F.lit(w) for w in writers]), bucket))
+    (df.repartition(sum(writers), bucket, writer).write.option("maxRecordsPerFile", str(rows_per_file))
+     .bucketBy(n, column).sortBy(column).option("path", path).mode("overwrite").saveAsTable(name))
     return df.sparkSession.table(name)
 
 
+def curve_position(df: DataFrame, columns: list[str], bits: int = 4) -> Column:
+    """Position of a row on a Z-shaped curve through the values of text ``columns``.
+
+    Each column is cut into ``2 ** bits`` steps of about equally many rows, by the first bytes of its values. Taking one bit
+    of every column's step in turn keeps rows together that are close in any of the columns. NULLs come first.
+    """
+    def number(column: str) -> Column:
+        start = F.rpad(F.substring(F.hex(F.encode(F.col(column), "UTF-8")), 1, 14), 14, "0")
+        return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1).cast("long"))
+
+    shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
+    bounds = df.agg(*[F.percentile_approx(number(c), shares).alias(c) for c in columns]).first()
+    position = F.lit(0).cast("long")
+    for i, column in enumerate(columns):
+        step = sum((number(column) > bound).cast("long") for bound in bounds[column] or [0])
+        for bit in range(bits):
+            position += F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1).cast("long")), bit * len(columns) + i)
+    return position
+
+
 def cluster_table(df: DataFrame, columns: list[str], path: str, parts: int | None = None) -> None:
-    """Write files sorted on ``columns`` so min/max statistics let filters on them skip files.
+    """Write files that each hold a narrow range of values in every one of ``columns``, sorted on them.
 
-    Range partitioning on the columns (then every other column, so one hot value still splits) gives each
-    file a narrow slice of the value space.
+    Files follow a curve through the values, so the min/max statistics let a filter on any single column skip most files.
+    Ties are split by the other columns, so a hot combination is spread over files.
     """
     parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in columns] + [F.col(c) for c in df.columns if c not in columns]
-    df.repartitionByRange(parts, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+    (df.withColumn("_curve", curve_position(df, columns)).repartitionByRange(parts, "_curve", *order)
+     .drop("_curve").sortWithinPartitions(*order).write.mode("overwrite").parquet(path))

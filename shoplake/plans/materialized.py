@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.functions import periods as P
+from shoplake.operators.joins import sized_broadcast
 from shoplake.sources.lake import BatchTable
 
 SUM_TYPE = T.DecimalType(28, 2)
@@ -150,3 +152,45 @@ def price_change_delta(purchases: DataFrame, old_prices: DataFrame, new_prices:
         F.sum(shape.sum_name).cast(SUM_TYPE).alias(shape.sum_name),
         F.lit(0).cast("long").alias(shape.rows_name),
         F.sum(shape.values_name).cast("long").alias(shape.values_name))
+
+
+def join_delta(facts: DataFrame, new_facts: DataFrame, products: DataFrame, changed: DataFrame) -> DataFrame:
+    """How ``facts`` joined to the prices of ``products`` changes when both sides change at once.
+
+    Returns priced fact rows with a ``sign``: all of ``new_facts`` at the prices after the change, and of the older facts only
+    those whose product is new or has another price, at the new price (1) and at the old one (-1). ``changed`` holds whole
+    rows that replace or extend ``products``.
+    """
+    old, new = (df.select("product_id", "price") for df in (products, changed))
+    both = new.join(old.withColumnRenamed("price", "_old").withColumn("_known", F.lit(True)), "product_id", "left")
+    moved = both.where(F.col("_known").isNull() | ~F.col("price").eqNullSafe(F.col("_old")))
+    steps = moved.select("product_id", F.inline(F.array(
+        F.struct(F.col("price"), F.lit(1).alias("sign")),
+        F.struct(F.col("_old").alias("price"), F.when(F.col("_known"), -1).otherwise(0).alias("sign"))))).where("sign != 0")
+    after = old.join(new, "product_id", "left_anti").unionByName(new).withColumn("sign", F.lit(1))
+    return (new_facts.join(sized_broadcast(after), "product_id")
+            .unionByName(facts.join(sized_broadcast(steps), "product_id")))
+
+
+# --- period and product reports in one store ------------------------------------------------------------------
+
+ITEMS = ReportShape(keys=("report", "item"))
+PERIODS = {"week": lambda d: F.concat_ws("-", P.year_label(d), P.iso_week_label(d)), "month": P.month_label,
+           "quarter": P.quarter_label, "year": P.year_label}
+PRODUCT_EVENTS = {"purchase": "purchases", "remove": "removals"}
+
+
+def item_summary(wide: DataFrame) -> DataFrame:
+    """Signed summary of wide fact rows (with a ``sign``) per report and item: revenue of all events by week, month, quarter
+    and year, purchases and removals by product.
+
+    Events are first added up by day, so the four period reports cost one pass over the events together.
+    """
+    by_day = summarize(wide, ReportShape(keys=("day",)), [F.to_date("event_time").alias("day")], F.col("sign"))
+    labels = F.array(*[F.struct(F.lit(name).alias("report"), F.when(F.col("day").isNotNull(), label(F.col("day"))).alias("item"))
+                       for name, label in PERIODS.items()])
+    periods = by_day.select(F.inline(labels), "revenue", "row_count", "price_count")
+    report = F.create_map(*[F.lit(x) for pair in PRODUCT_EVENTS.items() for x in pair])[F.col("event_type")]
+    products = summarize(wide.where(F.col("event_type").isin(*PRODUCT_EVENTS)), ITEMS,
+                         [report.alias("report"), F.col("product_id").cast("string").alias("item")], F.col("sign"))
+    return periods.unionByName(products)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same, duck, rows_of
 from shoplake.jobs import maintenance as J
-from shoplake.operators import keys
+from shoplake.operators import interests, keys
 from shoplake.operators import maintenance as MT
 from shoplake.sources.tables import ShopTables
 
@@ -146,3 +146,27 @@ def test_compaction_splits_large_files(spark, odd, scratch):
     sizes = spark.table("large_files").groupBy(F.col("_metadata.file_path")).count()
     assert sizes.agg(F.max("count")).first()[0] <= 20
     assert spark.table("large_files").count() == before
+
+
+def test_a_filter_on_any_clustered_column_skips_most_files(spark, sf01):
+    wide = J.cluster_wide_fact(spark, sf01)
+    columns = J.WIDE_FILTERS
+    ranges = wide.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        *[f(c).alias(f"{c}_{f.__name__}") for c in columns for f in (F.min, F.max)]).collect()
+    assert len(ranges) >= 60
+    for column, value in zip(columns, ("remove", "books", "Arkon")):
+        read = [r for r in ranges if r[f"{column}_min"] is not None and r[f"{column}_min"] <= value <= r[f"{column}_max"]]
+        assert 0 < len(read) < len(ranges) / 2, (column, len(read), len(ranges))
+
+
+def test_large_buckets_are_split_into_bounded_files(spark, odd, scratch):
+    fact = ShopTables(spark, odd).fct_prod
+    table = MT.bucket_by_hash(fact, "product_id", 4, "bounded_buckets", f"{scratch}/b", rows_per_file=100)
+    files = table.groupBy(F.col("_metadata.file_name")).count().collect()
+    assert sum(r["count"] for r in files) == fact.count() and max(r["count"] for r in files) <= 100
+    assert len(files) < 4 * fact.count() / 100 + 8
+
+
+def test_slices_of_heavy_customers_count_each_pair_once(spark, odd):
+    fact = ShopTables(spark, odd).fct_prod
+    assert rows_of(interests.also_bought(fact, 50, slice_size=2)) == rows_of(interests.also_bought(fact, 50))
