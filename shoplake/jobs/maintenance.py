@@ -101,26 +101,33 @@ def table_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_month_table(spark: SparkSession, name: str, out: str, max_rows: int, program: str,
                       products: DataFrame | None = None):
-    """Purge a month table by the midpoint rule. Records the cutoff (and, with ``products``, the ledger row
-    and the purged rows) before deleting anything. Returns the ledger row (or None when nothing is purged)."""
+    """Purge a month table by the midpoint rule; returns (first time, cutoff, revenue), or None when nothing is purged.
+
+    The cutoff and, with ``products``, the purged rows and the ledger row are recorded before anything is deleted, under the
+    purge's number. A purge that failed is finished by the next call, with its own cutoff and ledger row.
+    """
+    plans, purged, ledger, finished = (BatchTable(f"{out}/{step}", schema) for step, schema in (
+        ("cutoffs", PURGE_LEDGER), ("purged", FCT_PROD), ("ledger", PURGE_LEDGER), ("finished", PURGE_LEDGER)))
     try:
-        plan = MT.purge_plan(spark.table(name), max_rows)
-        if plan is None:
-            return None
-        first, cutoff = plan
-        spark.createDataFrame([(first, cutoff, dt.datetime.now().replace(microsecond=0))],
-                              "first_time timestamp_ntz, cutoff timestamp_ntz, recorded timestamp_ntz"
-                              ).write.mode("append").parquet(f"{out}/cutoffs")
-        ledger = None
+        recorded = plans.loads(spark)
+        number = -1 if recorded is None else recorded.agg(F.max("batch_id")).first()[0]
+        if number < 0 or finished.complete(spark, number):
+            plan = MT.purge_plan(spark.table(name), max_rows)
+            if plan is None:
+                return None
+            number += 1
+            plans.write(spark.createDataFrame([(*plan, None)], PURGE_LEDGER), number)
+        row = tuple(plans.batch(spark, number).first())
         if products is not None:
-            purged = filter_period(spark.table(name), "event_time", cutoff).select(*FACT_COLUMNS)
-            purged.write.mode("overwrite").parquet(f"{out}/purged")
-            proceeds = MT.purged_revenue(spark.read.parquet(f"{out}/purged"), products).collect()[0][0]
-            ledger = (first, cutoff, proceeds)
-            spark.createDataFrame([ledger], PURGE_LEDGER).write.mode("append").parquet(f"{out}/ledger")
-        MT.purge_before(spark, name, cutoff, out)
-        audit.log_rows(spark, f"{out}/log", "INFO", program, "purge", f"{name}: deleted rows before {cutoff}")
-        return ledger
+            if not ledger.complete(spark, number):
+                purged.write(filter_period(spark.table(name), "event_time", row[1]), number)
+                proceeds = MT.purged_revenue(purged.batch(spark, number), products).first()[0]
+                ledger.write(spark.createDataFrame([(*row[:2], proceeds)], PURGE_LEDGER), number)
+            row = tuple(ledger.batch(spark, number).first())
+        MT.purge_before(spark, name, row[1], out)
+        finished.write(spark.createDataFrame([row], PURGE_LEDGER), number)
+        audit.log_rows(spark, f"{out}/log", "INFO", program, "purge", f"{name}: deleted rows before {row[1]}")
+        return row
     except Exception as exc:
         audit.log_rows(spark, f"{out}/log", "ERROR", program, "purge", f"{name}: {exc}")
         raise
@@ -128,7 +135,10 @@ def purge_month_table(spark: SparkSession, name: str, out: str, max_rows: int, p
 
 def purge_source_fact(spark: SparkSession, data_dir: str, max_rows: int = 100_000_000) -> DataFrame:
     """The source fact after a midpoint purge when it holds more than ``max_rows`` rows."""
-    name, out = month_table(spark, ShopTables(spark, data_dir).fct_prod, "source_fact")
+    fact = ShopTables(spark, data_dir).fct_prod
+    if MT.purge_plan(fact, max_rows) is None:
+        return fact
+    name, out = month_table(spark, fact, "source_fact")
     purge_month_table(spark, name, out, max_rows, "purge_source_fact")
     return spark.table(name).select(*FACT_COLUMNS)
 
@@ -136,9 +146,11 @@ def purge_source_fact(spark: SparkSession, data_dir: str, max_rows: int = 100_00
 def purge_target_with_ledger(spark: SparkSession, data_dir: str, max_rows: int = 100_000_000) -> DataFrame:
     """The ledger row of a midpoint purge of the target fact (no row when nothing is purged)."""
     t = ShopTables(spark, data_dir)
-    name, out = month_table(spark, t.target_fct_prod, "target_fact")
-    ledger = purge_month_table(spark, name, out, max_rows, "purge_target_with_ledger", t.dim_products)
-    return spark.createDataFrame([] if ledger is None else [ledger], PURGE_LEDGER)
+    row = None
+    if MT.purge_plan(t.target_fct_prod, max_rows) is not None:
+        name, out = month_table(spark, t.target_fct_prod, "target_fact")
+        row = purge_month_table(spark, name, out, max_rows, "purge_target_with_ledger", t.dim_products)
+    return spark.createDataFrame([] if row is None else [row], PURGE_LEDGER)
 
 
 def purchase_revenue(fact: DataFrame, products: DataFrame):

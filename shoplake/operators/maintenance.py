@@ -131,29 +131,27 @@ def compact_table(spark: SparkSession, name: str, rows_per_file: int, work: str)
 
 
 def purge_before(spark: SparkSession, name: str, cutoff: dt.datetime, work: str, ts: str = "event_time") -> None:
-    """Delete rows with ``ts < cutoff``: empty the expired months, rewrite the month holding the cutoff.
+    """Delete rows with ``ts < cutoff``: drop the expired months, rewrite the month holding the cutoff.
 
-    Months are overwritten in the table's own folder, so registering that folder again brings no purged row
-    back. The rows to keep are staged first; if the rewrite fails, they are still in ``work``. NULL-time rows
-    live in their own partition and are kept.
+    Readers see a month as it was or as it will be, never in between: what remains of the cut month is written to the side
+    and the partition pointed there, before the table's own folder is overwritten and the partition pointed back. Expired
+    months leave the catalog first and are emptied after. So registering the folder again brings no purged row back. A purge
+    that failed can be repeated. NULL-time rows live in their own partition and are kept.
     """
     root = next(r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r["col_name"] == "Location")
-    fields = [f for f in spark.table(name).schema if f.name != MONTH]
-    columns = ", ".join(f"`{f.name}`" for f in fields)
-    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    table = spark.table(name)
     cut_month = cutoff.strftime("%Y-%m")
     months = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
     if cut_month in months:
-        kept = spark.table(name).where((F.col(MONTH) == cut_month) & (F.col(ts) >= F.lit(cutoff)))
-        folder = f"{work.rstrip('/')}/purge-{uuid.uuid4().hex[:8]}/{MONTH}={cut_month}"
-        kept.drop(MONTH).write.parquet(folder)
-        _repoint(spark, name, cut_month, f"{root}/{MONTH}={cut_month}")
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_spec(cut_month)}) SELECT {columns} FROM parquet.`{folder}`")
+        side, own = f"{work.rstrip('/')}/purge-{uuid.uuid4().hex[:8]}/{MONTH}={cut_month}", f"{root}/{MONTH}={cut_month}"
+        table.where((F.col(MONTH) == cut_month) & (F.col(ts) >= F.lit(cutoff))).drop(MONTH).write.parquet(side)
+        _repoint(spark, name, cut_month, side)
+        spark.read.parquet(side).write.mode("overwrite").parquet(own)
+        _repoint(spark, name, cut_month, own)
     for month in months:
         if month != NULL_PARTITION and month < cut_month:
-            _repoint(spark, name, month, f"{root}/{MONTH}={month}")
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({_spec(month)}) SELECT {nothing} WHERE false")
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({_spec(month)})")
+            table.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{root}/{MONTH}={month}")
     spark.sql(f"REFRESH TABLE {name}")
 
 

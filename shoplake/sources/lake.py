@@ -10,7 +10,7 @@ A ``KeyedTable`` is an ordinary partitioned folder of files that holds each key
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +18,18 @@ from pyspark.sql import types as T
 CSV_WRITE = {"header": "true", "quoteAll": "false", "escape": '"', "ignoreLeadingWhiteSpace": "false",
              "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
              "encoding": "UTF-8"}
-CSV_READ = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+CSV_READ = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
             "encoding": "UTF-8", "mode": "FAILFAST"}
 
 
+def csv_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
+    """A reader of lake files. Text may hold line breaks, so files with text are read whole; others, such as the fact's, are
+    split into parts that are read in parallel."""
+    text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    return spark.read.schema(schema).options(**CSV_READ, multiLine=str(text).lower())
+
+
 def csv_append(df: DataFrame, path: str) -> None:
     """Append CSV files, each with a header line."""
     df.write.mode("append").options(**CSV_WRITE).csv(path)
@@ -33,7 +40,7 @@ def csv_table(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame
 
     An empty string reads back as NULL.
     """
-    return (spark.read.schema(schema).options(**CSV_READ).option("recursiveFileLookup", "true").csv(path))
+    return csv_reader(spark, schema).option("recursiveFileLookup", "true").csv(path)
 
 
 def orc_ctas(df: DataFrame, name: str, path: str | None = None) -> None:
@@ -76,7 +83,7 @@ class BatchTable:
         """The rows of one written batch."""
         folder = f"{self.path}/batch_id={batch_id}"
         if self.fmt == "csv":
-            return spark.read.schema(self.schema).options(**CSV_READ).csv(folder)
+            return csv_reader(spark, self.schema).csv(folder)
         return spark.read.schema(self.schema).parquet(folder)
 
     def complete(self, spark: SparkSession, batch_id: int) -> bool:
@@ -92,7 +99,7 @@ class BatchTable:
         schema = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             if self.fmt == "csv":
-                return spark.read.schema(schema).options(**CSV_READ).csv(self.path)
+                return csv_reader(spark, schema).csv(self.path)
             return spark.read.schema(schema).parquet(self.path)
         except AnalysisException:
             return None
@@ -155,8 +162,9 @@ class KeyedTable:
 
     def _rows(self, spark: SparkSession) -> DataFrame | None:
         try:
-            reader = spark.read.schema(self.stored)
-            return reader.options(**CSV_READ).csv(self.path) if self.fmt == "csv" else reader.parquet(self.path)
+            if self.fmt == "csv":
+                return csv_reader(spark, self.stored).csv(self.path)
+            return spark.read.schema(self.stored).parquet(self.path)
         except AnalysisException:
             return None
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from comparison import assert_same, duck
+from comparison import assert_same, duck, rows_of
 from shoplake.jobs import connectors as C
 from shoplake.jobs.reports import MONTH_FACT_SQL, WIDE_FACT_SQL
+from shoplake.schemas import DIM_PRODUCTS, FCT_PROD
+from shoplake.sources import lake
+from shoplake.sources.tables import ShopTables
 
 
 def blank_to_null(rows):
@@ -68,3 +71,18 @@ def test_wide_fact_keeps_prices_frozen_at_load(spark, odd, scratch):
     assert enrich.priced_events(t.fct_prod, spark.read.parquet(f"{scratch}/repriced")).count() > 0
     spark.sql("REFRESH TABLE frozen_wide")
     assert sorted(map(tuple, spark.table("frozen_wide").collect()), key=repr) == before
+
+
+def test_large_csv_files_without_text_are_read_in_parallel(spark, sf01, scratch):
+    fact = ShopTables(spark, sf01).fct_prod
+    lake.csv_append(fact.coalesce(1), f"{scratch}/fact")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        read = lake.csv_table(spark, FCT_PROD, f"{scratch}/fact")
+        assert read.rdd.getNumPartitions() > 4
+        assert rows_of(read) == rows_of(fact)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    broken = spark.createDataFrame([(1, 2, "a\nb", 'c "d"\n', " e ", None, None)], DIM_PRODUCTS)  # made-up line breaks
+    lake.csv_append(broken, f"{scratch}/products")
+    assert rows_of(lake.csv_table(spark, DIM_PRODUCTS, f"{scratch}/products")) == rows_of(broken)

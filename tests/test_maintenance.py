@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same, duck, rows_of
@@ -170,3 +171,27 @@ def test_large_buckets_are_split_into_bounded_files(spark, odd, scratch):
 def test_slices_of_heavy_customers_count_each_pair_once(spark, odd):
     fact = ShopTables(spark, odd).fct_prod
     assert rows_of(interests.also_bought(fact, 50, slice_size=2)) == rows_of(interests.also_bought(fact, 50))
+
+
+def test_interrupted_purge_is_finished_with_one_ledger_row(spark, odd, monkeypatch):
+    t = ShopTables(spark, odd)
+    rows = t.target_fct_prod.count() // 2
+    whole, out = J.month_table(spark, t.target_fct_prod, "whole_purge")
+    want = J.purge_month_table(spark, whole, out, rows, "test", t.dim_products)
+    name, out = J.month_table(spark, t.target_fct_prod, "interrupted_purge")
+    repoint, seen = MT._repoint, []
+
+    def fails_at_the_second_step(spark, table, month, folder):
+        seen.append(spark.table(table).where((F.col(MT.MONTH) == month) & (F.col("event_time") < want[1])).count())
+        if len(seen) == 2:
+            raise OSError("catalog unavailable")
+        repoint(spark, table, month, folder)
+
+    monkeypatch.setattr(MT, "_repoint", fails_at_the_second_step)
+    with pytest.raises(OSError):
+        J.purge_month_table(spark, name, out, rows, "test", t.dim_products)
+    assert seen[0] > 0 == seen[1]  # purged rows are gone for readers at the first step
+    monkeypatch.setattr(MT, "_repoint", repoint)
+    assert J.purge_month_table(spark, name, out, rows, "test", t.dim_products) == want
+    assert rows_of(spark.table(name)) == rows_of(spark.table(whole))
+    assert spark.read.parquet(f"{out}/ledger").count() == 1
