@@ -2,11 +2,14 @@
 
 A page is read into a tree with the end tags that HTML lets authors leave out. Text that is not shown (scripts,
 styles, templates, hidden elements) is dropped, everything else is kept. Blocks start new lines and paragraphs are
-set apart by a blank line, list items are indented and get their bullet or number, and the cells of a table are
-aligned in columns.
-
-Defined results: a NULL page gives NULL, an empty page an empty text; tags that are never closed end with the page;
-nesting of any depth is handled, since nothing here is recursive. Columns other than those named pass through.
+set apart by a blank line, list items are indented and get their bullet or number. The cells of a table keep their own
+lines and lists, and stand aligned in columns, below and beside cells that span several rows or columns.
+
+Defined results: a NULL page gives NULL, an empty page an empty text; elements that are never closed end with the page;
+nesting of any depth is handled, since nothing here is recursive. A quote that is never closed doesn't swallow text: its tag
+ends at the next ``>``. Time grows with the length of the page, whatever is wrong in it. In a table that would be mostly
+padding (``MOST_PADDING`` times its text) cells are set apart by two blanks instead. Columns other than those named pass
+through.
 """
 
 from __future__ import annotations
@@ -18,7 +21,10 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+MARKUP = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+# A quote opens a value only right after an equals sign.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>""")
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
@@ -39,7 +45,8 @@ IMPLIED = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set())}
-WIDEST_ALIGNED = 40
+MOST_PADDING = 20
+LARGEST_NUMBER, MOST_COLUMNS = 2 ** 31 - 1, 1000  # as browsers read them
 
 
 class Element:
@@ -68,12 +75,25 @@ def parse(html: str) -> Element:
             if stack[i].tag in borders:
                 return
 
-    while found := TOKEN.search(html, at):
-        if found.start() > at:
-            stack[-1].children.append(html[at:found.start()])
-        at = found.end()
-        if found[2] is None:
+    last, broken = html.rfind(">"), False
+    while found := MARKUP.search(html, at):
+        start = found.start()
+        if start > at:
+            stack[-1].children.append(html[at:start])
+        if found[0] == "<!--":
+            end = html.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(html)
+            continue
+        at = start
+        if start > last:  # no tag ends any more
+            break
+        if found[0] in ("<!", "<?"):
+            at = html.index(">", start) + 1
             continue
+        found = None if broken else TAG.match(html, start)
+        if found is None:  # quotes hide the end of this tag, and would hide that of later ones
+            broken, found = True, PLAIN_TAG.match(html, start)
+        at = found.end()
         tag = found[2].lower()
         if found[1]:
             close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
@@ -132,15 +152,42 @@ class Lines:
         return "\n".join(self.lines).strip("\n")
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Rows of cells as lines with columns of equal width; very wide cells don't stretch their column."""
-    widths: list[int] = []
+def aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Rows of cells (lines, columns, rows) as lines with the cells side by side in columns."""
+    placed, taken = [], {}  # taken: the rows that each column is still covered for
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            if len(cell) <= WIDEST_ALIGNED:
-                widths[i] = max(widths[i], len(cell))
-    return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+        at, line = 0, []
+        for lines, columns, depth in row:
+            while taken.get(at, 0) > 0:
+                at += 1
+            line.append((at, columns, lines))
+            for column in range(at, at + columns):
+                taken[column] = depth
+            at += columns
+        placed.append(line)
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+    ends = sorted({at + columns for row in placed for at, columns, _ in row})
+    starts = dict.fromkeys([0, *ends], 0)  # where the text of the column after each cell end begins
+    ending: dict[int, list] = {end: [] for end in ends}
+    for row in placed:
+        for at, columns, lines in row:
+            if widest := max(map(len, lines), default=0):
+                ending[at + columns].append((at, widest))
+    before = 0
+    for end in ends:
+        starts[end] = max([before, *(starts.get(at, before) + widest + 2 for at, widest in ending[end])])
+        before = starts[end]
+    out, size = [], sum(len(line) for row in placed for _, _, lines in row for line in lines)
+    padding = sum(starts.get(row[-1][0], 0) * max(len(lines) for _, _, lines in row) for row in placed if row)
+    pad = padding <= MOST_PADDING * size + 10_000
+    for row in placed:
+        for i in range(max((len(lines) for _, _, lines in row), default=0)):
+            line = ""
+            for at, _, lines in row:
+                if i < len(lines) and lines[i]:
+                    line = (line.ljust(starts.get(at, 0)) if pad else line and line + "  ") + lines[i]
+            out.append(line)
+    return out
 
 
 def attributes_of(written: str) -> dict[str, str]:
@@ -159,8 +206,10 @@ def _hidden(written: str) -> bool:
 
 
 def _number(written: str, name: str, default: int) -> int:
-    found = re.match(r"\s*(\d{1,4})", attributes_of(written).get(name, "")) if written else None
-    return int(found[1]) if found else default
+    found = re.match(r"\s*([+-]?)0*(\d+)", attributes_of(written).get(name, "")) if written else None
+    if not found:
+        return default
+    return min(int(found[2][:11]), LARGEST_NUMBER) * (-1 if found[1] == "-" else 1)
 
 
 def render(root: Element) -> str:
@@ -191,6 +240,8 @@ def render(root: Element) -> str:
                 out.indent += 2 if tag == "ul" else 3
             elif tag == "li":
                 number = lists[-1] if lists else None
+                if number is not None:
+                    number = lists[-1] = _number(node.attributes, "value", number)
                 out.mark = "- " if number is None else f"{number}. "
                 if number is not None:
                     lists[-1] += 1
@@ -204,13 +255,15 @@ def render(root: Element) -> str:
             todo += [(child, True) for child in reversed(node.children)]
             continue
         if tag in ("td", "th") and tables:
-            cell = BLANKS.sub(" ", writers.pop().result())
+            cell = writers.pop().result()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1] += [cell] + [""] * (min(_number(node.attributes, "colspan", 1), 100) - 1)
+            columns = min(max(_number(node.attributes, "colspan", 1), 1), MOST_COLUMNS)
+            depth = _number(node.attributes, "rowspan", 1) or LARGEST_NUMBER  # 0: to the end of the table
+            tables[-1][-1].append((cell.split("\n") if cell else [], columns, max(depth, 1)))
         elif tag == "table":
             out.end_line()
-            out.lines += [line for line in aligned(tables.pop()) if line]
+            out.lines += aligned(tables.pop())
         elif tag in ("ul", "ol"):
             out.end_line()
             lists.pop()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import time
 from itertools import combinations
 
 import numpy as np
+import pytest
 from corpus import CLASHING, ODD, documents, prose
 from shoplake.llm import bpe, html_text, packing, token_counts
 from tokenizers import Tokenizer
@@ -84,3 +86,49 @@ def test_only_attributes_hide_elements():
     assert [html_text.page_text(f"<p {a}>x</p>") for a in seen] == ["x"] * len(seen)
     assert [html_text.page_text(f"<p {a}>x</p>") for a in gone] == [""] * len(gone)
     assert html_text.page_text('<ol title="start=7" start="3"><li>x</ol>') == "3. x"
+
+
+def test_stray_quotes_hide_no_text():
+    page = "<p title=it's>Hello world</p><p>Second</p><p>I don't know</p><p>End</p>"
+    assert html_text.page_text(page) == "Hello world\n\nSecond\n\nI don't know\n\nEnd"
+    assert html_text.page_text('<a title="a > b">x</a> y<img alt=\'>\'> z') == "x y z"
+    assert html_text.page_text('<p class="open>One</p><p>Two</p>') == "One\n\nTwo"
+    assert html_text.page_text("1 < 2 <3 and a<b") == "1 < 2 <3 and a<b"
+    assert html_text.page_text("a<!-- > -->b<!-- never closed > c") == "ab"
+
+
+@pytest.mark.parametrize("piece", ['<a "', '<a b="', "<a b='x\" c=\">", '<a b="x" c="> ', "<!", "<!-- ", "<", "</a", "<td>", "<table>", "<b a=", "&", "<p"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    html_text.page_text(piece * (500_000 // len(piece)) + ">")
+    assert time.process_time() - start < 10
+
+
+def test_cells_keep_their_lines():
+    cell = "<td><h1>Head</h1><p>One</p><p>Two</p><ul><li>a<li>b</ul></td>"
+    assert html_text.page_text(f"<table><tr>{cell}</table>") == "Head\n\nOne\n\nTwo\n\n- a\n- b"
+    inner = "<table><tr><td>a<td>bb<tr><td>ccc<td>d</table>"
+    assert html_text.page_text(f"<table><tr><td>left<td>{inner}</table>") == "left  a    bb\n      ccc  d"
+
+
+def test_spanning_cells():
+    page = ("<table><tr><th rowspan=2>Year<th colspan=2>Sales of all shops<th>Note<tr><td>north<td>south<td>x"
+            "<tr><td>2020<td>1<td>2<td>y</table>")
+    assert html_text.page_text(page) == ("Year  Sales of all shops  Note\n      north  south        x\n2020  1      2            y")
+    wide = "w" * 90
+    assert html_text.page_text(f"<table><tr><td>{wide}<td>1<tr><td>a<td>2</table>") == f"{wide}  1\na{' ' * 91}2"
+    assert html_text.page_text("<table><tr><td colspan=400>a<td>b<tr><td>c</table>") == "a  b\nc"
+
+
+def test_list_numbers():
+    assert html_text.page_text("<ol start=12345><li>a<li>b<li value=7>c<li>d</ol>") == "12345. a\n12346. b\n7. c\n8. d"
+    assert html_text.page_text("<ol start=-1><li>a<li>b</ol>") == "-1. a\n0. b"
+
+
+def test_tables_of_mostly_padding_stay_small():
+    page = f"<table><tr><td>{'w ' * 200_000}<td>1{'<tr><td>a<td>b' * 5000}</table>"
+    assert len(html_text.page_text(page)) < 500_000
+
+
+def test_no_pages(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "html string, page_id int, text string, row_key int")).collect() == []
