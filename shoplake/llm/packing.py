@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ ROWS = 16
 TOKENS_AT_ONCE = 4_000_000
 # How the byte-level vocabulary cuts text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = 10_000
+BLANK_RUN = regex.compile(rf"\p{{White_Space}}{{{LONG_BLANKS},}}+")
 SCHEMA = ("n_sequences int, ids binary, positions binary, segments array<array<int>>, doc_ids array<array<long>>, "
           "doc_offsets array<array<long>>")
 
@@ -90,6 +93,20 @@ def byte_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text``. The encoder's pattern overflows its stack on very long blank runs, so these are cut out: by the
+    pattern, all blanks of a run but the last are one piece if more text follows."""
+    if len(text) < LONG_BLANKS:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for run in BLANK_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def pack(doc_ids: list[int], encoded: list[bytes], pad: int, length: int = LENGTH) -> Iterator[dict]:
     """Matrices of the packed pieces of some documents."""
     sizes = np.array([len(e) // 4 for e in encoded])
@@ -124,7 +141,7 @@ def packed_sequences(docs: DataFrame, ranks_file: str, length: int = LENGTH) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, shared.value.splitlines())}
-        encode, end = byte_encoder(ranks).encode_ordinary, len(ranks)
+        encoding, end = byte_encoder(ranks), len(ranks)
         fields = pa.schema([("n_sequences", pa.int32()), ("ids", pa.binary()), ("positions", pa.binary()),
                             ("segments", pa.list_(pa.list_(pa.int32()))), ("doc_ids", pa.list_(pa.list_(pa.int64()))),
                             ("doc_offsets", pa.list_(pa.list_(pa.int64())))])
@@ -143,7 +160,7 @@ def packed_sequences(docs: DataFrame, ranks_file: str, length: int = LENGTH) ->
         for batch in batches:
             for owner, text in zip(batch.column(0), batch.column(1)):
                 owners.append(owner.as_py())
-                held.append(array("i", [*encode(text.as_py() or ""), end]).tobytes())
+                held.append(array("i", [*encode_text(encoding, text.as_py() or ""), end]).tobytes())
                 size += len(held[-1]) // 4
                 if size > TOKENS_AT_ONCE:
                     yield from flush()

@@ -59,6 +59,16 @@ def test_packing_is_lossless_and_tight(spark):
         assert sum((p for _, p in sorted(pieces[i].items())), []) == [*encoding.encode_ordinary(text or ""), len(ranks)]
 
 
+def test_long_blank_runs_are_encoded_as_short_ones():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        encoding = packing.byte_encoder({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)})
+    runs = (" " * 30_000, "\n" * 20_000, " \n\t" * 9_000, "\x1c" * 20_000, "\u3000" * 12_000)
+    for text in (a + run + b for run in runs for a in ("", "a", "x ") for b in ("", "b", " b", "\nb", "!")):
+        assert packing.encode_text(encoding, text) == encoding.encode_ordinary(text)
+    text = "a" + " " * 5_000_000 + "b"
+    assert encoding.decode(packing.encode_text(encoding, text)) == text
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.random.default_rng(1).integers(1, 65, 500)
     rooms = []
