@@ -26,6 +26,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC, Lowercase
 
 # Marks the end of a word inside the encoder; it is not in the alphabet that stands for bytes.
 END = "\n"
@@ -78,6 +80,7 @@ class WordPieces:
         self.compatible: dict[int, bool] = {}  # by first token * size + second token
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.splitter = Tokenizer.from_str(definition).pre_tokenizer
         self.bytes_as = byte_alphabet()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         names = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
@@ -117,7 +120,7 @@ class WordPieces:
         for end, (n, token) in self.automaton.iter(word):
             longest[end - n + 1] = token  # ends rise, so the longest token of each place stays
         lengths, shorter, compatible, size = self.lengths, self.shorter, self.compatible, self.size
-        token, at, last, found, dead = longest[0], 0, -1, [], ()
+        token, at, last, found, dead = longest[0], 0, -1, [], set()
         while at < length:
             while token >= 0:
                 if not dead or at + lengths[token] not in dead:
@@ -132,7 +135,7 @@ class WordPieces:
                 at += lengths[token]
                 last, token = token, longest[at]
             elif found:
-                dead = {at, *dead}
+                dead.add(at)
                 token = found.pop()
                 at -= lengths[token]
                 last = found[-1] if found else -1
@@ -142,7 +145,12 @@ class WordPieces:
 
     def _encode_chunk(self, chunk: str) -> tuple[bytes, str]:
         """Ids, as bytes, and decoded text of a stretch without white space."""
-        ids: list[int] = []
+        if not chunk.isascii() and any(unicodedata.category(c) == "Cn" for c in chunk):
+            # Characters newer than Python's tables: the tokenizers library knows their case and class.
+            chunk = Lowercase().normalize_str(chunk)
+            ids = sum((self.encode_word(piece + END) for piece, _ in self.splitter.pre_tokenize_str(chunk)), [])
+            return array("i", ids).tobytes(), self.decode(ids)
+        ids = []
         # A word, perhaps with one sign after it, needs no pattern.
         if chunk.isalpha():
             pieces = [chunk]
@@ -162,7 +170,8 @@ class WordPieces:
         return array("i", ids).tobytes(), self.decode(ids)
 
     def _plain(self, text: str) -> list[tuple[bytes, str]]:
-        text = unicodedata.normalize("NFC", text)
+        if not unicodedata.is_normalized("NFC", text):
+            text = NFC().normalize_str(text)  # orders some marks in its own way
         if "Σ" in text:  # lower-cased by itself, whatever its place in the word
             text = text.replace("Σ", "σ")
         text = text.lower()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 import time
 from itertools import combinations
 
@@ -24,6 +25,27 @@ def test_word_pieces_equal_the_tokenizer(spark):
         assert own[i].ids == ids and own[i].decoded == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_any_character_is_encoded_as_by_the_tokenizer():
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        own = bpe.WordPieces(file.read())
+    theirs, pick = Tokenizer.from_file(bpe.default_vocabulary()), random.Random(4)
+    planes = (0x80, 0x800, 0x3000, 0xD800, 0x20000, 0x110000)
+    for _ in range(3000):
+        chars = [chr(pick.randrange(0x20, pick.choice(planes))) for _ in range(30)]
+        text = "".join(c for c in chars if not 0xD800 <= ord(c) < 0xE000)
+        assert own.encode(text) == theirs.encode(text, add_special_tokens=False).ids
+
+
+def test_long_words_take_linear_time():
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        own = bpe.WordPieces(file.read())
+    pick = random.Random(1)
+    word = "".join(pick.choices("acgt", k=1_000_000))
+    start = time.process_time()
+    ids = own.encode_word(word + bpe.END)
+    assert time.process_time() - start < 20 and "".join(own.text_of[i] for i in ids) == word + bpe.END
+
+
 def test_counts_follow_the_best_segmentation(spark):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.5, "▁a": -3.2, "ba": -3.6, "aba": -5.4}
 
