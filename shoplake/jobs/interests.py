@@ -25,6 +25,23 @@ def also_bought(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return interests.also_bought(ShopTables(spark, data_dir).fct_prod, k)
 
 
+def customer_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's visits to the shop, with their length and what was viewed, carted, bought and removed."""
+    return interests.visits(ShopTables(spark, data_dir).fct_prod, gap_minutes)
+
+
+def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first month buy again in each later month, and for how much."""
+    t = ShopTables(spark, data_dir)
+    return interests.purchase_cohorts(t.fct_prod, t.dim_products)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue by month, category and customers' country, with all subtotals."""
+    t = ShopTables(spark, data_dir)
+    return interests.sales_cube(t.fct_prod, t.dim_products, t.dim_customers)
+
+
 # --- the same results in SQL, run on DuckDB by the tests ------------------------------------------------------
 
 ABANDONED_CARTS_SQL = """
@@ -61,3 +78,35 @@ pairs AS (SELECT x.product_id, y.product_id AS other_product_id, count(*) AS buy
 ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY buyers DESC, other_product_id) AS place FROM pairs)
 SELECT product_id, place, other_product_id, buyers FROM ranked WHERE place <= 5
 """
+
+CUSTOMER_VISITS_SQL = """
+WITH e AS (SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS starts
+           FROM fct_prod WHERE customer_id IS NOT NULL AND event_time IS NOT NULL
+           WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, id)),
+v AS (SELECT *, count_if(starts) OVER (PARTITION BY customer_id ORDER BY event_time, id) AS visit FROM e)
+SELECT customer_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
+       count(*) FILTER (WHERE event_id = 1) AS views, count(*) FILTER (WHERE event_id = 2) AS carts,
+       count(*) FILTER (WHERE event_id = 3) AS purchases, count(*) FILTER (WHERE event_id = 4) AS removals, count(DISTINCT product_id) AS products
+FROM v GROUP BY customer_id, visit
+"""
+
+PURCHASE_COHORTS_SQL = """
+WITH b AS (SELECT f.customer_id, date_trunc('month', f.event_time) AS month, p.price,
+                  date_trunc('month', min(f.event_time) OVER (PARTITION BY f.customer_id)) AS first
+           FROM fct_prod f LEFT JOIN dim_products p ON f.product_id = p.product_id
+           WHERE f.event_id = 3 AND f.customer_id IS NOT NULL AND f.event_time IS NOT NULL),
+s AS (SELECT first, count(DISTINCT customer_id) AS customers FROM b GROUP BY first)
+SELECT strftime(b.first, '%Y-%m') AS cohort, date_diff('month', b.first, month) AS months_since, any_value(customers) AS customers,
+       count(DISTINCT customer_id) AS buyers, count(*) AS purchases, CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+FROM b JOIN s ON b.first = s.first GROUP BY b.first, month
+"""
+
+SALES_CUBE_SQL = """
+SELECT grouping(month) = 0 AS by_month, grouping(category_id) = 0 AS by_category, grouping(country) = 0 AS by_country,
+       month, category_id, country, count(*) AS purchases, count(DISTINCT customer_id) AS buyers,
+       CAST(sum(price) AS DECIMAL(28,2)) AS revenue
+FROM (SELECT strftime(f.event_time, '%Y-%m') AS month, p.category_id, c.country, f.customer_id, p.price
+      FROM fct_prod f JOIN dim_products p ON f.product_id = p.product_id
+      LEFT JOIN dim_customers c ON f.customer_id = c.customer_id WHERE f.event_id = 3) s
+GROUP BY CUBE (month, category_id, country) HAVING count(*) > 0
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.periods import month_label
 from shoplake.operators.joins import sized_broadcast
 from shoplake.schemas import CART, PURCHASE, REMOVE, VIEW
 
@@ -81,3 +82,55 @@ def also_bought(fact: DataFrame, k: int = 5, slice_size: int = 1000) -> DataFram
     place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("buyers"), "other_product_id"))
     return (both.withColumn("place", place).where(F.col("place") <= k)
             .select("product_id", "place", "other_product_id", "buyers"))
+
+
+def visits(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's events cut into visits: a pause of more than ``gap_minutes`` starts a new one.
+
+    Events of a task are merged into visits before they are shuffled.
+    """
+    events = fact.where(F.col("event_time").isNotNull() & F.col("customer_id").isNotNull())
+    # A window ends just after the longest pause, so an event at exactly that time still belongs to it.
+    window = F.session_window("event_time", f"{gap_minutes} minutes 1 microsecond")
+    counts = [F.count_if(F.col("event_id") == event).alias(name)
+              for event, name in ((VIEW, "views"), (CART, "carts"), (PURCHASE, "purchases"), (REMOVE, "removals"))]
+    return (events.groupBy("customer_id", window)
+            .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+                 F.count(F.lit(1)).alias("events"), *counts, F.size(F.collect_set("product_id")).cast("long").alias("products"))
+            .drop("session_window"))
+
+
+def purchase_cohorts(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase: who bought again in each later month, and for how much.
+
+    Purchases are first added up per customer and month, so no customer is more than a row a month after that.
+    """
+    bought = fact.where((F.col("event_id") == PURCHASE) & F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
+    monthly = (bought.join(sized_broadcast(products.select("product_id", "price")), "product_id", "left")
+               .groupBy("customer_id", F.trunc("event_time", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "first").cast("int")
+    cohorts = (monthly.withColumn("first", first).groupBy(month_label(F.col("first")).alias("cohort"), since.alias("months_since"))
+               .agg(F.count(F.lit(1)).alias("buyers"), F.sum("purchases").alias("purchases"),
+                    F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return cohorts.select("cohort", "months_since", size.alias("customers"), "buyers", "purchases", "revenue")
+
+
+def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue by month, category and country, and by every subset of them.
+
+    Purchases are first added up per customer, so the eight groupings count few rows.
+    """
+    sides = ["month", "category_id", "country"]
+    purchases = (fact.where(F.col("event_id") == PURCHASE)
+                 .join(sized_broadcast(products.select("product_id", "category_id", "price")), "product_id")
+                 .groupBy(month_label(F.col("event_time")).alias("month"), "category_id", "customer_id")
+                 .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
+                 .join(sized_broadcast(customers.select("customer_id", "country")), "customer_id", "left"))
+    return (purchases.cube(*sides)
+            .agg(*[(F.grouping(c) == 0).alias(f"by_{c.removesuffix('_id')}") for c in sides],
+                 F.sum("purchases").alias("purchases"), F.count_distinct("customer_id").alias("buyers"),
+                 F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+            .select("by_month", "by_category", "by_country", *sides, "purchases", "buyers", "revenue"))

@@ -10,7 +10,8 @@ from shoplake.sources.tables import ShopTables
 def test_runner_finds_every_job():
     names = cli.jobs()
     for name in ["daily_sales", "fact_stream_ingest", "purge_target_with_ledger", "replicate_tables",
-                 "approx_best_sellers", "database_roundtrip", "product_upsert_from_topic"]:
+                 "approx_best_sellers", "database_roundtrip", "product_upsert_from_topic", "also_bought",
+                 "sales_at_event_time_prices", "star_schema_audit"]:
         assert name in names
     assert "publish_with_audit" not in names and "reconcile" not in names
 

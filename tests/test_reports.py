@@ -6,6 +6,7 @@ import pytest
 
 from comparison import assert_same, duck
 from shoplake.jobs import reports as R
+from shoplake.operators import interests
 
 CASES = [
     ("daily_sales", R.daily_sales, R.DAILY_SALES_SQL),
@@ -52,3 +53,12 @@ def test_year_sum_equals_day_sum(spark, sf01):
     days = R.revenue_by_day(spark, sf01).agg({"revenue": "sum"}).collect()[0][0]
     years = R.revenue_by_year(spark, sf01).agg({"revenue": "sum"}).collect()[0][0]
     assert days == years
+
+
+def test_a_pause_of_exactly_the_gap_stays_in_the_visit(spark):
+    times = ["10:00:00", "10:30:00", "11:00:01", "11:00:01", "23:59:00"]
+    rows = spark.createDataFrame([(i, 1, f"2020-01-01 {t}", 5, 9) for i, t in enumerate(times)],
+                                 "id long, event_id long, event_time string, product_id long, customer_id long")
+    found = interests.visits(rows.withColumn("event_time", rows.event_time.cast("timestamp_ntz"))).orderBy("started_at").collect()
+    assert [(str(r.started_at)[11:], str(r.ended_at)[11:], r.events, r.products) for r in found] == [
+        ("10:00:00", "10:30:00", 2, 1), ("11:00:01", "11:00:01", 2, 1), ("23:59:00", "23:59:00", 1, 1)]
