@@ -1,14 +1,16 @@
 """Quality rules from line frequencies across documents: drop host boilerplate and the documents it hollows out.
 
-One scan turns every text into a short profile: its counts, a signature, and a hash and word count for each
-line. A line is suspect on a host when it occurs in more than a given share of the host's documents (and in more
-than ``min_docs``); lines of several words hardly recur by chance, so for them a small share will do. Copies of one
-document, exact or edited, count once in both numbers, because documents are told apart by their signature, the
-smallest hash of their five-word windows; without it, every much-copied text would look like boilerplate. Some edits
-change the signature, so a large family of edited copies can still make its own lines suspect. Unlike boilerplate,
-these stand in documents that hold little else. A suspect line is therefore removed only if enough of its documents
-consist mostly of other text, or if it is beyond ``max_share`` even with every copy counted in the host's size.
-Documents left with too few words once boilerplate is gone are rejected.
+One scan turns every text into a short profile: its counts, and for each line a hash, a word count and a signature
+of the text around it. A line is suspect on a host when it occurs in more than a given share of the host's documents
+(and in more than ``min_docs``); lines of several words hardly recur by chance, so for them a small share will do.
+
+Copies of one document, exact or edited, count once: documents that hold a line are told apart by what else they hold,
+as the smallest hash of the five-word windows in their other lines. The line itself has no say in it, so pages that
+hold little else still count one by one. Some edits change that hash, so a large family of edited copies can make its
+own lines suspect. A suspect line is therefore removed only on one more ground: enough of its documents consist mostly
+of other text; or most of its different texts differ around the line too, where edited copies mostly agree; or it is
+beyond ``max_share`` even with every copy counted in the host's size. Documents left with too few words once
+boilerplate is gone are rejected.
 
 Everything is a DataFrame expression. Counts are combined in each task before they are shuffled, so a line that
 a third of all documents share costs one row per task.
@@ -37,6 +39,7 @@ class LineRules:
     long_line_words: int = 8
     min_docs: int = 10
     min_other_text: float = 0.25
+    min_different: float = 0.5
     min_words: int = 10
     min_words_left: float = 0.3
     max_repeat_percent: int = 20
@@ -56,6 +59,25 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def _smallest_by_line(lines: Column, windows: Column) -> Column:
+    """(at, low, owner, next): the smallest window hash in any line, its line, and the smallest in all other lines.
+
+    Lines too short for a window count by their own hash.
+    """
+    def step(seen: Column, line: Column) -> Column:
+        inside = F.slice(windows, seen["at"] + 1, F.greatest(line["words"] - (WINDOW - 1), F.lit(0)))
+        low = F.coalesce(F.array_min(inside), line["line"])
+        same = seen["owner"].eqNullSafe(line["line"])
+        first = seen["low"].isNull() | (low < seen["low"])
+        return F.struct(
+            (seen["at"] + line["words"]).alias("at"), F.least(seen["low"], low).alias("low"),
+            F.when(first, line["line"]).otherwise(seen["owner"]).alias("owner"),
+            F.when(same, seen["next"]).when(first, seen["low"]).otherwise(F.least(seen["next"], low)).alias("next"))
+
+    none = F.lit(None).cast("long")
+    return F.aggregate(lines, F.struct(F.lit(0).alias("at"), none.alias("low"), none.alias("owner"), none.alias("next")), step)
+
+
 def profiles(docs: DataFrame) -> DataFrame:
     """One narrow row per document; see the module's description. Each text is split once."""
     text = F.coalesce("text", F.lit(""))
@@ -81,18 +103,22 @@ def profiles(docs: DataFrame) -> DataFrame:
     at = twice.withColumn("at", F.sort_array(F.transform("sorted", lambda x: x["i"]))).drop("sorted")
     # A repeated window adds its words up to the start of the next repeated one.
     gains = F.transform("at", lambda p, k: F.least(F.lit(WINDOW), F.coalesce(F.get("at", k + 1) - p, F.lit(WINDOW))))
-    return at.select(
-        "doc_id", "host", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    lines = F.transform("lines", lambda x: F.struct(  # one blank between words
+        F.xxhash64(x).alias("line"), (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")))
+    marked = at.withColumn("lines", lines).withColumn("smallest", _smallest_by_line(F.col("lines"), F.col("windows")))
+    return marked.select(
+        "doc_id", "host", "row_key", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(F.aggregate(gains, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), "text_hash").alias("signature"),
-        F.transform("lines", lambda x: F.struct(  # one blank between words
-            F.xxhash64(x).alias("line"),
-            (F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words"))).alias("lines"))
+        F.coalesce("smallest.low", "text_hash").alias("signature"),
+        F.transform("lines", lambda x: F.struct(
+            x["line"].alias("line"), x["words"].alias("words"),
+            F.when(F.col("smallest.owner") == x["line"], F.col("smallest.next")).otherwise(F.col("smallest.low"))
+            .alias("around"))).alias("lines"))
 
 
 def suspects(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
     """(_host, _line, n_docs, sure): lines above the limits of their host; ``sure`` if copies can't be the reason."""
-    seen = profiled.select("host", "signature", F.inline("lines")).distinct()
+    seen = profiled.select("host", F.inline("lines")).distinct()
     lines = seen.groupBy("host", "line", "words").agg(F.count(F.lit(1)).alias("n_docs"))
     hosts = (profiled.groupBy("host", "signature").agg(F.count(F.lit(1)).alias("n"))
              .groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("n_host"), F.sum("n").alias("n_rows")))
@@ -106,17 +132,20 @@ def suspects(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
 
 def removable_lines(profiled: DataFrame, rules: LineRules = RULES) -> DataFrame:
     """(row_key, line, words): each occurrence of boilerplate in a document, repeated rows once."""
-    lines = profiled.dropDuplicates(["row_key"]).select("row_key", "host", "signature", "n_words", F.inline("lines"))
+    lines = profiled.dropDuplicates(["row_key"]).select("row_key", "host", "text_hash", "n_words", F.inline("lines"))
     found = (lines.join(suspects(profiled, rules), (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
              .drop("_line", "_host").checkpoint())
     # Documents that are mostly other text vouch for their suspect lines.
-    mixed = (found.groupBy("row_key", "host", "signature", "n_words")
-             .agg(F.sum("words").alias("suspect"), F.collect_set(F.struct("line", "n_docs", "sure")).alias("lines"))
-             .select("host", "signature", (F.col("suspect") * 2 <= F.col("n_words")).alias("mixed"), F.inline("lines")))
-    sure = (mixed.where("mixed or sure").groupBy("host", "line", "n_docs", "sure", "signature").agg(F.max("mixed").alias("mixed"))
-            .groupBy(F.col("host").alias("_host"), F.col("line").alias("_line"), "n_docs", "sure")
-            .agg(F.count_if("mixed").alias("n_mixed"))
-            .where(F.col("sure") | (F.col("n_mixed") >= F.col("n_docs") * rules.min_other_text)).select("_host", "_line"))
+    mixed = (found.groupBy("row_key", "host", "text_hash", "n_words")
+             .agg(F.sum("words").alias("suspect"), F.collect_set(F.struct("line", "around", "n_docs", "sure")).alias("lines"))
+             .select("host", "text_hash", (F.col("suspect") * 2 <= F.col("n_words")).alias("mixed"), F.inline("lines")))
+    line = ["host", "line", "n_docs", "sure"]
+    judged = (mixed.groupBy(*line, "around", "text_hash").agg(F.max("mixed").alias("mixed"))
+              .groupBy(*line, "around").agg(F.max("mixed").alias("mixed"), F.count(F.lit(1)).alias("n_texts"))
+              .groupBy(*line).agg(F.count_if("mixed").alias("n_mixed"), F.sum("n_texts").alias("n_texts")))
+    sure = judged.where(F.col("sure") | (F.col("n_mixed") >= F.col("n_docs") * rules.min_other_text)
+                        | (F.col("n_docs") >= F.col("n_texts") * rules.min_different)
+                        ).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     return (found.join(sure, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host")))
             .select("row_key", "line", "words"))
 

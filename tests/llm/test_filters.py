@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -46,7 +47,10 @@ def test_rules_count_as_brute_force_and_drop_boilerplate(spark):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         times = Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
         again = {j for k in range(len(words) - 4) if times[tuple(words[k:k + 5])] > 1 for j in range(k, k + 5)}
+        lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (got[i].n_words, got[i].n_repeat_words) == (len(words), len(again))
+        assert (got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines) == (
+            sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
     assert not got[49].kept and not got[50].kept
     assert all(got[i].kept for i in range(9, 49)) and all(got[i].kept for i in range(51, 111))
     left = {r.doc_id: r.text for r in quality_rules.filter_documents(documents(spark, texts)).collect()}
@@ -71,6 +75,31 @@ def test_long_lines_need_a_smaller_share_than_short_ones(spark):
     assert left == {i: t.replace(f"\n{long}", "") for i, t in enumerate(texts)}
 
 
+def test_pages_that_hold_little_but_a_shared_line_count_one_by_one(spark):
+    shared = prose(1, 60)
+    texts = [f"{prose(700 + i, 12)}\n{shared}" for i in range(30)] + [prose(800 + i, 30) for i in range(970)]
+    kept = {r.doc_id for r in quality_rules.filter_documents(_on_one_host(spark, texts)).collect()}
+    assert kept == set(range(30, 1000))
+
+
+def test_removed_lines_match_brute_force(spark):
+    """Without copies, documents that hold a line are as many as differ in the rest of their lines."""
+    pick, rules = random.Random(3), quality_rules.RULES
+    pool = [prose(900 + i, n) for i, n in enumerate([2, 3, 6, 7, 8, 9, 12, 20])]
+    texts = []
+    for i in range(400):
+        lines = [prose(1000 + 3 * i + k, 15) for k in range(3)] + [x for k, x in enumerate(pool) if pick.random() < 0.02 * (k + 1)]
+        pick.shuffle(lines)
+        texts.append("\n".join(lines))
+    normal = lambda line: re.sub("[0-9]+", "0", line.lower())
+    docs_of = Counter(line for text in texts for line in {normal(x) for x in text.split("\n")})
+    share = lambda line: rules.max_long_share if len(line.split()) >= rules.long_line_words else rules.max_share
+    gone = {line for line, n in docs_of.items() if n > rules.min_docs and n > len(texts) * share(line)}
+    assert 0 < len(gone) < len(pool)
+    left = {r.doc_id: r.text for r in quality_rules.filter_documents(_on_one_host(spark, texts)).collect()}
+    assert left == {i: "\n".join(x for x in t.split("\n") if normal(x) not in gone) for i, t in enumerate(texts)}
+
+
 def test_edited_copies_keep_their_lines(spark):
     lines = [prose(500 + i, 10) for i in range(15)]
     family = []
