@@ -1,9 +1,9 @@
 """Benchmark decontamination: find passages of test items in training documents and cut them out.
 
 The word n-grams of all test items form a hash table that is broadcast once its size is measured (beyond the
-bound the same join runs as a shuffle join). Every window of document words is hashed and looked up, a hit is
-verified word by word, and the hits of a document are merged into the word positions they cover. Everything is
-a DataFrame expression; a document's words never leave its row.
+bound the same join runs as a shuffle join). One scan of the texts makes the windows of every length that the items
+need; each is hashed and looked up, a hit is verified word by word, and the hits of a document are merged into the
+word positions they cover. Everything is a DataFrame expression; a document's words never leave its row.
 
 Defined results: NULL or word-less texts have no words and no hits; an item shorter than a window is matched as
 a whole; items without words match nothing; an item without an id marks words but is not listed. Repeated rows
@@ -43,19 +43,20 @@ def test_ngrams(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
 def find_hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
     """(doc_id, row_key, start, gram) for each place where the hash of a test n-gram occurs."""
-    lengths = [r[0] for r in grams.select("gram_length").distinct().collect()]  # at most ``window`` values
+    lengths = sorted(r[0] for r in grams.select("gram_length").distinct().collect()) or [WINDOW]  # at most ``window`` values
     table = broadcast_within(grams.select(F.xxhash64("gram").alias("gram_hash")).distinct(), BROADCAST_MAX_BYTES)
     split = docs.select("doc_id", row_key("doc_id", "text").alias("row_key"), words(F.col("text")).alias("words"))
-    found = None
-    for length in sorted(lengths) or [WINDOW]:
-        # No filter on the number of words: it would split every text a second time.
-        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - (length - 1)))
-        gram = F.slice("words", F.col("start"), length)
-        hits = (split.select("doc_id", "row_key", "words", F.explode(starts).alias("start"))
-                .select("doc_id", "row_key", "start", gram.alias("gram"), F.xxhash64(gram).alias("gram_hash"))
-                .join(table, "gram_hash").select("doc_id", "row_key", "start", "gram"))
-        found = hits if found is None else found.unionByName(hits)
-    return found
+    # No filter on the number of words before the windows are made: it would split every text a second time.
+    starts = F.when(F.size("words") >= lengths[0], F.sequence(F.lit(1), F.size("words") - (lengths[0] - 1)))
+    placed = split.select("doc_id", "row_key", "words", F.explode(starts).alias("start"))
+    length = F.lit(lengths[0])
+    if len(lengths) > 1:
+        placed = (placed.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
+                  .where(F.col("start") + F.col("length") - 1 <= F.size("words")))
+        length = F.col("length")
+    gram = F.slice("words", F.col("start"), length)
+    return (placed.select("doc_id", "row_key", "start", gram.alias("gram"), F.xxhash64(gram).alias("gram_hash"))
+            .join(table, "gram_hash").select("doc_id", "row_key", "start", "gram"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -64,10 +65,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     grams = test_ngrams(items, window)
     # Few rows from the one costly scan, read twice below. Joining on the words themselves verifies each hit.
     hits = find_hits(docs, grams).distinct().checkpoint()
-    covered = (hits.join(grams.select("gram").distinct(), "gram")
+    owners = broadcast_within(grams.select("gram", F.col("item_id").cast("string").alias("item_id")), BROADCAST_MAX_BYTES, "gram")
+    covered = (hits.join(owners, "gram", "left_semi")
                .select("doc_id", "row_key", F.explode(F.expr("sequence(start, start + size(gram) - 1)")).alias("at"))
                .groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("at")).alias("hit_words")))
-    owners = grams.select("gram", F.col("item_id").cast("string").alias("item_id"))
     listed = (hits.select("doc_id", "row_key", "gram").distinct().join(owners, "gram")
               .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
               .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))

@@ -15,8 +15,9 @@ FOLD = str.maketrans(UPPER, LOWER)
 
 
 def test_contamination_matches_brute_force(spark):
-    items = [prose(7, 30), "Short Item", "", None, prose(8, 14)]
-    texts = [*ODD, prose(3) + " " + items[0] + " " + prose(4), "a short, ITEM here", prose(5, 400) + " " + items[4], items[0].upper()]
+    items = [prose(7, 30), "Short Item", "", None, prose(8, 14), *(prose(20 + n, n) for n in range(1, 13))]
+    texts = [*ODD, prose(3) + " " + items[0] + " " + prose(4), "a short, ITEM here", prose(5, 400) + " " + items[4], items[0].upper(),
+             *(f"{prose(40 + n, 9)} {items[4 + n]} {prose(60 + n, 9)}" for n in range(1, 13))]
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(FOLD))
     grams = {}
@@ -34,7 +35,8 @@ def test_contamination_matches_brute_force(spark):
                     hit.update(range(k, k + len(gram)))
                     found |= owners
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == (len(words), len(hit), sorted(found))
-    kept = {r.doc_id: r.text for r in decontaminate.remove_contamination(documents(spark, texts, **CLASHING), table).collect()}
+    first = table.where("item_id < 5")  # single words occur in the other texts too
+    kept = {r.doc_id: r.text for r in decontaminate.remove_contamination(documents(spark, texts, **CLASHING), first).collect()}
     assert kept[11] == prose(5, 400) and kept[8] == ODD[8] and kept[0] is None and 9 not in kept
 
 
