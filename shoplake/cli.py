@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shoplake.jobs import (connectors, ingest, integrity, interests, maintenance, materialized, messages, prices, replication,
-                           reports)
+from shoplake.jobs import (connectors, forecast, ingest, integrity, interests, maintenance, materialized, messages, prices,
+                           replication, reports)
 from shoplake.session import build_session
 
-MODULES = (reports, interests, prices, integrity, materialized, messages, ingest, replication, maintenance, connectors)
+MODULES = (reports, forecast, interests, prices, integrity, materialized, messages, ingest, replication, maintenance, connectors)
 
 
 def jobs() -> dict:
