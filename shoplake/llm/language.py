@@ -5,7 +5,8 @@ follow-the-regularised-leader under an elastic-net penalty on a bounded sample o
 fitted on sample rows set aside makes the scores honest probabilities. Prediction reads whole texts.
 
 Defined results: NULL texts and texts without a letter are ``und`` with score 0; repeated rows get equal answers;
-if there is nothing to learn from, every text is ``und``. A language needs one labelled document to be known.
+if there is nothing to learn from, every text is ``und``. A language needs one labelled document to be known. Texts of
+any length are read whole, long ones in pieces.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.hashing import FOLD, mix, text_blocks
+from shoplake.llm.hashing import BLOCK, FOLD, mix, text_blocks
 from shoplake.llm.samples import labelled_sample, sparse_rows, split_remainder, sums
 
 BITS = 15
@@ -60,13 +61,36 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield (mix(key) >> np.uint64(64 - BITS)).astype(np.int64), first
 
 
+def _next_char(data: np.ndarray, at: int) -> int:
+    while at < len(data) and data[at] & 0xC0 == 0x80:
+        at += 1
+    return min(at, len(data))
+
+
+def bucket_counts(data: np.ndarray, block: int = BLOCK) -> np.ndarray:
+    """Times of each n-gram bucket in one text, read in pieces, so a long text takes little more memory than its own."""
+    counts, at = np.zeros(1 << BITS, dtype=np.int64), 0
+    while at < len(data):
+        end = cut = _next_char(data, at + block)
+        for _ in range(max(LENGTHS) - 1):  # n-grams belong to the piece that they start in and may reach beyond it
+            end = _next_char(data, end + 1)
+        n = np.count_nonzero((data[at:cut] & 0xC0) != 0x80)
+        for found, _ in ngrams(data[at:end], np.array([0, end - at])):
+            counts += np.bincount(found[:n], minlength=1 << BITS)
+        at = cut
+    return counts
+
+
 def document_frequencies(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each n-gram bucket over all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = np.zeros(1 << BITS, dtype=np.int64), 0
         for rows, data, offsets in text_blocks(batches):
-            kinds = list(ngrams(data, offsets))
             n += len(rows)
+            if len(data) > BLOCK:  # one long text
+                seen += bucket_counts(data) > 0
+                continue
+            kinds = list(ngrams(data, offsets))
             for i in range(len(rows)):
                 own = np.zeros(1 << BITS, dtype=bool)
                 for found, first in kinds:
@@ -123,6 +147,10 @@ SCALE = 10.0  # of a text's features, so that weights stay small
 
 
 def _encode(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    if len(data) > BLOCK:  # one long text
+        counts = bucket_counts(data)
+        yield np.flatnonzero(counts), counts[counts > 0]
+        return
     kinds = list(ngrams(data, offsets))
     for i in range(len(rows)):
         yield np.unique(np.concatenate([found[first[i]:first[i + 1]] for found, first in kinds]), return_counts=True)
@@ -143,9 +171,14 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, temperature = np.array([*model.languages, UNKNOWN], dtype=object), model.temperature
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.ascontiguousarray(shared.value.T)
         for rows, data, offsets in text_blocks(batches):
-            total = sum(sums(shared.value[found], first) for found, first in ngrams(data, offsets))
-            lettered = sums(_ASCII_LETTER[data].astype(np.int64), offsets) > 0
+            if len(data) > BLOCK:  # one long text
+                total = (bucket_counts(data) @ shared.value)[None, :]
+            else:  # one language at a time, so memory doesn't grow with their number
+                kinds = list(ngrams(data, offsets))
+                total = np.column_stack([sum(sums(weights[found], first) for found, first in kinds) for weights in columns])
+            lettered = sums(_ASCII_LETTER[data], offsets) > 0
             for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
                 lettered[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
             best, score = np.full(len(rows), len(languages) - 1), np.zeros(len(rows))

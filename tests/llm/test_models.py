@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from corpus import CLASHING, ODD, documents, prose
 from pyspark.sql import functions as F
 from shoplake.llm import language, quality_model, toxicity
@@ -32,6 +33,14 @@ def test_quality_learns_structure(spark):
     assert quality_model.score(documents(spark, ODD), model).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_long_texts_count_in_pieces_as_in_one():
+    for text in ["", "a", "É", "日本語 😀 tout près de l'eau " * 40 + "x"]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        whole = sum(np.bincount(found, minlength=1 << language.BITS) for found, _ in language.ngrams(data, np.array([0, len(data)])))
+        for block in (1, 2, 7, 100, 10000):
+            assert (language.bucket_counts(data, block) == whole).all()
+
+
 def test_languages(spark):
     sentences = {"en": "the house and the water were there with this", "de": "das haus und der bach waren nicht weit für uns",
                  "fr": "la maison était près de l'eau où nous étions"}
@@ -46,4 +55,7 @@ def test_languages(spark):
     assert got.where("lang = lang_pred").count() >= 57
     odd = {r.doc_id: r for r in language.predict(documents(spark, ODD, **CLASHING), model).collect()}
     assert [odd[i].lang_pred for i in range(3)] == ["und"] * 3 and odd[5].lang_pred != "und"
+    long = [(" ".join(words.split()) + " ") * 40000 for words in sentences.values()]
+    assert [r.lang_pred for r in language.predict(documents(spark, long), model).orderBy("doc_id").collect()] == list(sentences)
+    assert language.predict(docs.where("false"), model).isEmpty()
     assert language.predict(docs, language.train(docs.where("false"))).where("lang_pred = 'und'").count() == 240
