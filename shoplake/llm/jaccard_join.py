@@ -188,7 +188,8 @@ def _plausible(pairs: DataFrame, signed: DataFrame, rules: JoinRules) -> DataFra
     ids = broadcast_within(_ids(pairs), BROADCAST_MAX_BYTES)
     known = signed.join(ids, "doc_id", "left_semi").select("doc_id", "n_shingles", "prefix").dropDuplicates(["doc_id"])
     both = (pairs.join(known.toDF("a", "size_a", "from_a"), "a").join(known.toDF("b", "size_b", "from_b"), "b")
-            .withColumn("end", F.least(F.array_max("from_a"), F.array_max("from_b"))))
+            # Prefixes are sorted, so their last place is the highest. It is looked up anew for each place compared with it.
+            .withColumn("end", F.least(F.element_at("from_a", -1), F.element_at("from_b", -1))))
     rest = [F.col(f"size_{x}") - F.size(F.filter(f"from_{x}", lambda place: place <= F.col("end"))) for x in "ab"]
     most = F.size(F.array_intersect("from_a", "from_b")) + F.least(*rest)
     return both.where(most >= _needed(F.col("size_a"), F.col("size_b"), rules)).select("a", "b")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from corpus import CLASHING, ODD, documents, prose
@@ -141,6 +142,16 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_long_texts_are_compared_in_linear_time(spark):
+    size = 200_000
+    signed = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(size).cast("long").alias("n_shingles"),
+                                   F.sequence(F.col("id"), F.col("id") + size - 1).alias("prefix"))
+    pairs = spark.createDataFrame([(1, 0)], "a long, b long")
+    start = time.monotonic()
+    assert jaccard_join._plausible(pairs, signed, jaccard_join.CONTRACT).count() == 1
+    assert time.monotonic() - start < 15
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id int, text string")
