@@ -50,6 +50,7 @@ class JoinRules:
 CONTRACT = JoinRules()
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 LOW = np.uint64(32)
+COMMON_PLACES = 1 << 62  # places of common shingles start here, above those of all rare ones
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -114,8 +115,15 @@ def common_shingles(docs: DataFrame, rules: JoinRules) -> np.ndarray:
 
     found = (docs.select("text").mapInArrow(count, "part int, tokens binary, more binary")
              .groupBy("part").applyInArrow(merge, "token long, df long")).checkpoint()
-    total = found.agg(F.sum("df")).first()[0] or 0
-    rows = found.where(F.col("df") > total // rules.max_common).toArrow()  # at most ``max_common`` can pass
+    # Steps of a tenth in frequency, from the most frequent down, as long as the table has room for all of a step.
+    step = F.floor(F.log(1.1, "df"))
+    room, lowest = rules.max_common, None
+    for value, n in sorted(found.groupBy(step).count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = value
+    rows = found.where(step >= F.lit(lowest).cast("long")).toArrow()
     token, df = rows.column("token").to_numpy().astype(np.uint32), rows.column("df").to_numpy()
     return token[np.lexsort((token, df))]
 
@@ -135,12 +143,13 @@ def signatures(docs: DataFrame, rules: JoinRules) -> DataFrame:
             lengths = np.array([len(s) for s in sets])
             flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             short = (flat >> LOW).astype(np.uint32)
-            # Place in the common order: rare shingles by hash, then common ones from rarest to most frequent.
-            place = short.astype(np.int64)
+            # Place in the common order: rare shingles by hash, then common ones from rarest to most frequent. Rare ones
+            # keep 62 bits, or different shingles would share places and pair documents more the larger the corpus is.
+            place = (flat >> np.uint64(2)).astype(np.int64)
             if len(tokens):
                 at = np.minimum(np.searchsorted(tokens, short), len(tokens) - 1)
                 is_common = tokens[at] == short
-                place[is_common] = (1 << 32) + rank[at[is_common]]
+                place[is_common] = COMMON_PLACES + rank[at[is_common]]
             prefixes, start = [], 0
             for n in lengths:
                 # Two sets of similarity s share at least s * n of their shingles.

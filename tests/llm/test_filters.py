@@ -142,6 +142,22 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_different_rare_shingles_have_different_places(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(300_000)) for name in "ab"]
+    rows = jaccard_join.signatures(documents(spark, texts), jaccard_join.JoinRules(shingle=1, percent=50)).collect()
+    a, b = (set(r.prefix) for r in rows)
+    assert len(a) == len(b) == 150_001 and not a & b
+
+
+def test_shingles_of_few_documents_count_as_common_while_they_fit(spark):
+    everywhere, twice = prose(700, 20), prose(701, 20)
+    texts = [f"{everywhere} only{i} {twice if i < 2 else ''}" for i in range(300)]
+    found = jaccard_join.common_shingles(documents(spark, texts), jaccard_join.JoinRules(common=1, max_common=50))
+    assert len(found) == 17 + 17
+    found = jaccard_join.common_shingles(documents(spark, texts), jaccard_join.JoinRules(common=1, max_common=20))
+    assert len(found) == 17
+
+
 def test_long_texts_are_compared_in_linear_time(spark):
     size = 200_000
     signed = spark.range(2).select(F.col("id").alias("doc_id"), F.lit(size).cast("long").alias("n_shingles"),
