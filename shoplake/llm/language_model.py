@@ -233,11 +233,16 @@ def score_documents(docs: DataFrame, model: DataFrame, smoothing: Smoothing = Sm
                     segment_bytes: int = 128 << 20) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every document."""
     context = docs.sparkSession.sparkContext
+    checkpoint_root(docs.sparkSession)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, n_tokens long, train_tokens long, n_known double, base_score double, score double"
 
     def part(segment: Segment) -> DataFrame:
+        """The segment's part of all sums. Unless it is the whole model, they are stored before the next segment is built, so
+        the driver and the executors hold one segment at a time."""
+        alone = segment.end - segment.first == 1 << BUCKET_BITS
         shared = context.broadcast(segment)
+        vars(segment).clear()  # the executors read the broadcast's own copy
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in text_blocks(batches):
@@ -250,7 +255,11 @@ def score_documents(docs: DataFrame, model: DataFrame, smoothing: Smoothing = Sm
                                        pa.array(np.full(len(rows), shared.value.tokens, np.int64)), pa.array(known), pa.array(base),
                                        pa.array(score)], names=["doc_id", "text_hash", "n_tokens", "train_tokens", "n_known", "base_score", "score"])
 
-        return keyed.mapInArrow(run, schema)
+        sums = keyed.mapInArrow(run, schema)
+        if not alone:
+            sums = sums.checkpoint()
+            shared.destroy()
+        return sums
 
     parts = [part(segment) for segment in segments(model, segment_bytes)]
     if len(parts) == 1:

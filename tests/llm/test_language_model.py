@@ -60,6 +60,20 @@ def test_any_number_of_segments_gives_the_same_scores(spark):
         assert (a.base_score, a.score) == pytest.approx((b.base_score, b.score), rel=1e-9)
 
 
+def test_one_segment_is_held_at_a_time(spark, monkeypatch):
+    docs, built, build = documents(spark, TEXTS), [], language_model.segments
+
+    def watched(*args):
+        for segment in build(*args):
+            assert not any(vars(earlier) for earlier in built)
+            built.append(segment)
+            yield segment
+
+    monkeypatch.setattr(language_model, "segments", watched)
+    assert language_model.score_documents(docs, language_model.train(docs), segment_bytes=20_000).count() == len(TEXTS)
+    assert len(built) > 2
+
+
 def test_filters_hold_every_pair_and_few_others(spark):
     docs = documents(spark, [prose(i, 400) for i in range(40)])
     segment = next(language_model.segments(language_model.train(docs), 1 << 30))
