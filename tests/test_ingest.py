@@ -191,6 +191,15 @@ def test_keyed_table_holds_each_key_once_for_any_reader(spark, scratch):
         assert "key_block" in near._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 
 
+def test_keyed_table_files_do_not_multiply_with_tasks(spark, scratch):
+    for fmt in ("parquet", "csv"):
+        table = KeyedTable(f"{scratch}/{fmt}", SPECS["fct_prod"].schema, "id", fmt, block=100)
+        table.write(events(spark, 0, 1000).repartition(8), 0)  # each task holds rows of all ten partitions
+        table.write(events(spark, 1000, 2000).repartition(8), 1)
+        assert table.read(spark).count() == 2000
+        assert len(table.read(spark).inputFiles()) == 20
+
+
 def test_keyed_table_repeats_a_load_that_failed_while_correcting(spark, scratch):
     class Broken(KeyedTable):
         def _save(self, df, mode):

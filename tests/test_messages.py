@@ -152,3 +152,12 @@ def test_only_whole_json_objects_with_whole_keys_are_good(spark):
     from shoplake.schemas import SPECS
     rows = decode_messages(spark.createDataFrame([(v,) for v in values], "value string"), SPECS["fct_prod"]).collect()
     assert {r["value"] for r in rows if r["_ok"]} == set(values[:4])
+
+
+def test_plain_messages_are_whole_json_objects_too(spark):
+    # Messages made up for the test; each starts like a plain one.
+    plain = '{"ID": "1", "EVENT_ID": null}'
+    good = [plain, plain + "\n", '{"ID":"1","X":"Кот 😀"}', "{" + ", ".join(f'"F{i}": "1"' for i in range(20000)) + ', "ID": "1"}']
+    bad = [plain + "x", plain + "\u2028", plain + plain, plain + "," + plain, plain + "]", '{"ID": "1",}', '{"ID": "1", "X": "\t"}', '{"ID": "1" "X": "2"}']
+    rows = spark.createDataFrame([(text,) for text in good + bad], "value string")
+    assert [r[0] for r in decode_messages(rows, SPECS["fct_prod"]).select("_ok").collect()] == [True] * len(good) + [False] * len(bad)
